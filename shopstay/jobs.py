@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstay.plans import retail
+from shopstay.plans import hotel, integrity, normalize, retail
 from shopstay.sources.tables import Tables
 
 
@@ -170,3 +170,122 @@ def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def age_band_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return retail.age_band_revenue(t.shoppers, t.shop_orders, t.order_lines)
+
+
+# --- hotel --------------------------------------------------------------------
+
+def _bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return Tables(spark, folder).bookings
+
+
+def monthly_mean_nights(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.monthly_mean_nights(_bookings(spark, folder))
+
+
+def monthly_mean_nights_all(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.monthly_mean_nights(_bookings(spark, folder), status=None)
+
+
+def top_cancellation_months(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.top_months_by_share(_bookings(spark, folder))
+
+
+def top_months_not_canceled_share(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.top_months_by_share(_bookings(spark, folder), status=hotel.CONFIRMED, base="all")
+
+
+def monthly_mean_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.monthly_mean_lead_time(_bookings(spark, folder))
+
+
+def monthly_mean_lead_time_canceled(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.monthly_mean_lead_time(_bookings(spark, folder), status=hotel.CANCELED)
+
+
+def segment_revenue_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.segment_revenue(_bookings(spark, folder))
+
+
+def segment_rate_sum_canceled(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.segment_revenue(
+        _bookings(spark, folder), status=hotel.CANCELED, revenue="rate", agg="sum", wide=False
+    )
+
+
+def top_repeat_guests(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.top_guests(_bookings(spark, folder))
+
+
+def top_bookings_by_rate_share(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.top_guests(_bookings(spark, folder), repeat_only=False, revenue="rate")
+
+
+def daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.daily_occupancy(_bookings(spark, folder))
+
+
+def daily_arrival_load(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.daily_arrival_load(_bookings(spark, folder))
+
+
+def monthly_cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.monthly_cancellation_rate(_bookings(spark, folder))
+
+
+def cancellation_by_lead_band(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.cancellation_by_lead_band(_bookings(spark, folder))
+
+
+def room_type_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.room_type_occupancy(_bookings(spark, folder))
+
+
+def monthly_room_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.monthly_room_revenue(_bookings(spark, folder))
+
+
+def impossible_arrival_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.impossible_arrival_dates(_bookings(spark, folder))
+
+
+def booking_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.booking_duplicates(_bookings(spark, folder))
+
+
+def approx_median_lead_time_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.approx_median_lead_time_by_segment(_bookings(spark, folder))
+
+
+# --- integrity and normalised schema ------------------------------------------------
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    names = ("shoppers", "products", "shop_orders", "order_lines", "bookings")
+    return integrity.key_violations_report({n: getattr(t, n) for n in names})
+
+
+def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    names = ("shoppers", "products", "shop_orders", "order_lines")
+    return integrity.foreign_key_orphans({n: getattr(t, n) for n in names})
+
+
+def normalized_places(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.normalized_places(Tables(spark, folder).shoppers)
+
+
+def postcode_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.postcode_conflicts(Tables(spark, folder).shoppers)
+
+
+def normalized_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.normalized_customers(Tables(spark, folder).shoppers)
+
+
+def normalized_products(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.normalized_products(Tables(spark, folder).products)
+
+
+def normalized_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return normalize.normalized_transactions(t.shop_orders, t.order_lines)
