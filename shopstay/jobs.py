@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstay.plans import hotel, integrity, normalize, retail
+from shopstay.plans import feed_jobs, hotel, integrity, loading, normalize, retail
+from shopstay.sources import feed
+from shopstay.sources.scratch import fresh_folder
 from shopstay.sources.tables import Tables
 
 
@@ -289,3 +291,46 @@ def normalized_products(spark: SparkSession, folder: str) -> DataFrame:
 def normalized_transactions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return normalize.normalized_transactions(t.shop_orders, t.order_lines)
+
+
+# --- feed files, daily load and merges ------------------------------------------------
+
+def booking_file_read(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_jobs.booking_file_read(Tables(spark, folder).feed_lines)
+
+
+def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.rejects(Tables(spark, folder).feed_lines)
+
+
+def daily_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_jobs.daily_feed_load(spark, Tables(spark, folder).feed_lines, fresh_folder(spark, "daily-load"))
+
+
+def daily_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.load_audit(Tables(spark, folder).feed_lines)
+
+
+def shopper_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return feed_jobs.shopper_upsert(spark, t.shoppers, t.feed_lines, fresh_folder(spark, "shopper-upsert"))
+
+
+def shopper_state_as_of(spark: SparkSession, folder: str, as_of="2019-01-07") -> DataFrame:
+    t = Tables(spark, folder)
+    return feed_jobs.shopper_upsert(spark, t.shoppers, t.feed_lines, fresh_folder(spark, "shopper-state"), as_of=as_of)
+
+
+def order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return feed_jobs.order_upsert(spark, t.shop_orders, t.feed_lines, fresh_folder(spark, "order-upsert"))
+
+
+def order_line_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return feed_jobs.order_line_upsert(spark, t.order_lines, t.feed_lines, fresh_folder(spark, "order-line-upsert"))
+
+
+def booking_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return feed_jobs.booking_upsert(spark, t.bookings, t.feed_lines, fresh_folder(spark, "booking-upsert"))
