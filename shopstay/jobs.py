@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstay.plans import feed_jobs, hotel, integrity, loading, normalize, retail
 from shopstay.sources import feed
 from shopstay.sources.scratch import fresh_folder
+from shopstay.streaming import jobs as streams
 from shopstay.sources.tables import Tables
 
 
@@ -334,3 +335,30 @@ def order_line_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def booking_upsert(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return feed_jobs.booking_upsert(spark, t.bookings, t.feed_lines, fresh_folder(spark, "booking-upsert"))
+
+
+# --- streaming -----------------------------------------------------------------------
+
+def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    dest = fresh_folder(spark, "streaming-daily-revenue")
+    orders = streams.table_stream(spark, folder, "shop_orders")
+    streams.daily_revenue(orders, Tables(spark, folder).order_lines, dest, f"{dest}/_checkpoint")
+    return streams.read_daily_revenue(spark, dest)
+
+
+def streaming_late_orders(spark: SparkSession, folder: str) -> DataFrame:
+    dest = fresh_folder(spark, "streaming-late-orders")
+    streams.late_orders(streams.table_stream(spark, folder, "shop_orders"), f"{dest}/days", f"{dest}/_checkpoint")
+    return streams.read_late_orders(spark, f"{dest}/days")
+
+
+def streaming_arrivals_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    dest = fresh_folder(spark, "streaming-arrivals")
+    streams.arrivals_per_day(streams.table_stream(spark, folder, "bookings"), f"{dest}/days", f"{dest}/_checkpoint")
+    return streams.read_arrivals(spark, f"{dest}/days")
+
+
+def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    dest = fresh_folder(spark, "feed-stream")
+    streams.feed_ingest(streams.table_stream(spark, folder, "feed_lines"), dest, f"{dest}/_checkpoint")
+    return streams.read_feed_ingest(spark, dest)

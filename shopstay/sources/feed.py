@@ -198,7 +198,7 @@ def snapshot_schema(source: str) -> T.StructType:
     """Schema of a source's typed snapshot (provenance columns, then table columns)."""
     fields = [
         T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()), T.StructField("received_at", T.TimestampType()),
+        T.StructField("line_no", T.IntegerType()), T.StructField("received_at", T.TimestampNTZType()),
         T.StructField("record_key", T.LongType()),
     ]
     fields += [

@@ -256,7 +256,7 @@ def hand_feed(spark):
     rows = [
         (f, n, dt.date.fromisoformat(d), dt.datetime.fromisoformat(r), line) for f, n, d, r, line in HAND_LINES
     ]
-    return spark.createDataFrame(rows, "file_name string, line_no int, run_date date, received_at timestamp, line string")
+    return spark.createDataFrame(rows, "file_name string, line_no int, run_date date, received_at timestamp_ntz, line string")
 
 
 def test_hand_made_rejects(hand_feed):
