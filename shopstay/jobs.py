@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstay.plans import feed_jobs, hotel, integrity, loading, normalize, retail
+from shopstay.plans import approx, feed_jobs, hotel, identity, integrity, loading, normalize, retail
 from shopstay.sources import feed
 from shopstay.sources.scratch import fresh_folder
 from shopstay.streaming import jobs as streams
@@ -362,3 +362,22 @@ def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     dest = fresh_folder(spark, "feed-stream")
     streams.feed_ingest(streams.table_stream(spark, folder, "feed_lines"), dest, f"{dest}/_checkpoint")
     return streams.read_feed_ingest(spark, dest)
+
+
+# --- approximate reports -----------------------------------------------------------
+
+def approx_monthly_unique_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_monthly_unique_buyers(Tables(spark, folder).shop_orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return approx.approx_order_value_quantiles(t.shop_orders, t.order_lines)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_products(Tables(spark, folder).order_lines)
+
+
+def shopper_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.shopper_identity_groups(Tables(spark, folder).shoppers)

@@ -25,6 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the checkpoint root; returns that root."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/shopstay/{purpose}-{uuid.uuid4().hex}"
