@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstay.plans import approx, feed_jobs, hotel, identity, integrity, loading, normalize, retail
+from shopstay.plans import approx, feed_jobs, hotel, identity, integrity, loading, models, normalize, retail
 from shopstay.sources import feed
 from shopstay.sources.scratch import fresh_folder
 from shopstay.streaming import jobs as streams
@@ -381,3 +381,14 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def shopper_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return identity.shopper_identity_groups(Tables(spark, folder).shoppers)
+
+
+# --- models -------------------------------------------------------------------------
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cancellation_risk_model(Tables(spark, folder).bookings)
+
+
+def lapse_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.lapse_risk_model(t.shoppers, t.shop_orders, t.order_lines)
