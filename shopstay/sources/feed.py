@@ -221,7 +221,7 @@ def rejects(feed: DataFrame, parsed: bool = False) -> DataFrame:
         c = conform(feed, source, parsed).where(F.col("failure").isNotNull())
         parts.append(
             c.select(
-                "file_name", "line_no", "run_date",
+                "file_name", F.col("line_no").cast("int").alias("line_no"), "run_date",
                 F.col("failure.column_name").alias("column_name"), F.col("failure.reason").alias("reason"),
             )
         )
@@ -234,7 +234,8 @@ def rejects(feed: DataFrame, parsed: bool = False) -> DataFrame:
 def valid_rows(feed: DataFrame, source: str, parsed: bool = False) -> DataFrame:
     """Typed rows of the valid lines of ``source`` plus their provenance columns."""
     return conform(feed, source, parsed).where(F.col("failure").isNull()).select(
-        "run_date", "source", "file_name", "line_no", "received_at",
+        "run_date", "source", "file_name", F.col("line_no").cast("int").alias("line_no"),
+        F.col("received_at").cast("timestamp_ntz").alias("received_at"),
         F.get(F.col("fields"), 0).cast("bigint").alias("record_key"),
         *typed_columns(source),
     )

@@ -209,7 +209,8 @@ def test_shopper_state_as_of_ignores_later_dates(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="feed-upto-")
     import pyarrow as pa
 
-    pq.write_table(pa.Table.from_pylist(rows), os.path.join(folder, "feed_lines.parquet"))
+    schema = pq.read_schema(os.path.join(small_dir, "feed_lines.parquet"))
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(folder, "feed_lines.parquet"))
     for name in ("shoppers", "products", "shop_orders", "order_lines", "bookings"):
         os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     only_early = jobs.shopper_upsert(spark, folder)
