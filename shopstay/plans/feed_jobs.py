@@ -40,7 +40,7 @@ def shopper_upsert(spark: SparkSession, shoppers: DataFrame, feed: DataFrame, de
     With ``as_of`` the state is also stored as that date's snapshot and read back,
     with an ``as_of`` column.
     """
-    loading.load_feed(feed, f"{dest}/load")
+    loading.load_feed(feed, f"{dest}/load", sources=["customer"])
     changes = loading.read_snapshot(spark, f"{dest}/load", "customer")
     state = loading.state_as_of(shoppers, changes, "customer_id", as_of)
     if as_of is None:
@@ -50,14 +50,14 @@ def shopper_upsert(spark: SparkSession, shoppers: DataFrame, feed: DataFrame, de
 
 def order_upsert(spark: SparkSession, orders: DataFrame, feed: DataFrame, dest: str) -> DataFrame:
     """Orders after merging the valid order lines; a feed line's loaded_at is its copy's arrival."""
-    loading.load_feed(feed, f"{dest}/load")
+    loading.load_feed(feed, f"{dest}/load", sources=["orders"])
     changes = loading.read_snapshot(spark, f"{dest}/load", "orders").withColumn("loaded_at", F.col("received_at"))
     return loading.state_as_of(latest_order_rows(orders.dropDuplicates()), changes, "order_id")
 
 
 def order_line_upsert(spark: SparkSession, lines: DataFrame, feed: DataFrame, dest: str) -> DataFrame:
     """Order lines after the valid order_items lines replace every row of their order_item_id."""
-    loading.load_feed(feed, f"{dest}/load")
+    loading.load_feed(feed, f"{dest}/load", sources=["order_items"])
     changes = loading.read_snapshot(spark, f"{dest}/load", "order_items")
     return loading.state_as_of(lines.dropDuplicates(), changes, "order_item_id").distinct()
 

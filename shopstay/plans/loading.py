@@ -32,20 +32,24 @@ def _write_dated(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
-def load_feed(feed: DataFrame, dest: str, run_dates: Sequence | None = None) -> None:
+def load_feed(feed: DataFrame, dest: str, run_dates: Sequence | None = None,
+              sources: Sequence[str] | None = None) -> None:
     """Conform and write the retail files of ``run_dates`` (all dates when None).
 
     Each run date's partition of each source is replaced as a whole, so loading a
     date again leaves one copy of it and no other date changes. The feed is parsed
-    once and kept for the five writes (four sources and the rejects).
+    once and kept for the writes of the sources and of the rejects. ``sources``
+    limits the load to some sources (the rejects are then not rewritten).
     """
     if run_dates is not None:
         feed = feed.where(F.col("run_date").isin(*[_as_date(d) for d in run_dates]))
-    parsed = fd.parsed_lines(feed, list(fd.RETAIL_SOURCES)).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = list(sources) if sources is not None else list(fd.RETAIL_SOURCES)
+    parsed = fd.parsed_lines(feed, chosen).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for source in fd.RETAIL_SOURCES:
+        for source in chosen:
             _write_dated(fd.valid_rows(parsed, source, parsed=True), f"{dest}/{source}", "run_date")
-        _write_dated(fd.rejects(parsed, parsed=True), f"{dest}/_rejects", "run_date")
+        if sources is None:
+            _write_dated(fd.rejects(parsed, parsed=True), f"{dest}/_rejects", "run_date")
     finally:
         parsed.unpersist()
 
@@ -78,23 +82,14 @@ def loaded_lines(spark: SparkSession, dest: str) -> DataFrame:
 
 def load_audit(feed: DataFrame) -> DataFrame:
     """Per retail file: data lines of the counted copy, loaded and rejected counts, copies."""
-    parsed = fd.parsed_lines(feed, list(fd.RETAIL_SOURCES))
-    parts = []
-    for source in fd.RETAIL_SOURCES:
-        c = fd.conform(parsed, source, parsed=True)
-        parts.append(
-            c.groupBy("file_name").agg(
-                F.first("run_date").alias("run_date"),
-                F.first("source").alias("source"),
-                F.count(F.lit(1)).alias("data_lines"),
-                F.count_if(F.col("failure").isNull()).alias("loaded"),
-                F.count_if(F.col("failure").isNotNull()).alias("rejected"),
-                F.max("received_at").alias("received_at"),
-            )
-        )
-    per_file = parts[0]
-    for p in parts[1:]:
-        per_file = per_file.unionByName(p)
+    per_file = fd.checked_lines(feed).groupBy("file_name").agg(
+        F.first("run_date").alias("run_date"),
+        F.first("source").alias("source"),
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(F.col("failure").isNull()).alias("loaded"),
+        F.count_if(F.col("failure").isNotNull()).alias("rejected"),
+        F.max("received_at").alias("received_at"),
+    )
     copies = (
         feed.where(fd.source_of(F.col("file_name")).isin(*fd.RETAIL_SOURCES))
         .groupBy("file_name")

@@ -9,6 +9,7 @@ partitioning; the held-out rows measure the model honestly.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -53,7 +54,11 @@ def _score(model_input: DataFrame, numeric, categorical, label: str, key: str) -
         prepared = prepared.withColumn(c, F.coalesce(F.col(c), F.lit("unknown")))
     for c in numeric:
         prepared = prepared.withColumn(c, F.col(c).cast("double"))
-    model = _pipeline(numeric, cats, label).fit(prepared.where(F.col("split") == "train"))
+    train = prepared.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _pipeline(numeric, cats, label).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(prepared)
     return scored.withColumn("probability_1", vector_to_array("probability")[1])
 
@@ -165,7 +170,11 @@ def lapse_risk_model(shoppers: DataFrame, orders: DataFrame, lines: DataFrame,
         prepared = prepared.withColumn(c, F.coalesce(F.col(c), F.lit("unknown")))
     for c in numeric:
         prepared = prepared.withColumn(c, F.col(c).cast("double"))
-    model = _pipeline(numeric, cats, "lapsed").fit(prepared.where(F.col("split") == "train"))
+    train_rows = prepared.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _pipeline(numeric, cats, "lapsed").fit(train_rows)
+    finally:
+        train_rows.unpersist()
 
     now_x = _history_features(shoppers_e, orders_e, F.date_add(end_date, 1))
     for c in cats:

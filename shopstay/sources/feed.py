@@ -83,8 +83,14 @@ def latest_copies(feed: DataFrame) -> DataFrame:
 
 
 def split_fields(line: Column) -> Column:
-    """The trimmed, unquoted fields of a CSV line as an array of strings."""
-    return F.transform(F.split(line, FIELD_SPLIT, -1), lambda f: F.trim(F.regexp_replace(f, '"', "")))
+    """The trimmed, unquoted fields of a CSV line as an array of strings.
+
+    Lines without a double quote (nearly all) split on a plain comma; only quoted
+    lines pay for the quote-aware pattern.
+    """
+    quoted = F.transform(F.split(line, FIELD_SPLIT, -1), lambda f: F.trim(F.regexp_replace(f, '"', "")))
+    plain = F.transform(F.split(line, ",", -1), lambda f: F.trim(f))
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
 def parsed_lines(feed: DataFrame, sources) -> DataFrame:
@@ -212,25 +218,28 @@ def table_columns(source: str) -> list[str]:
     return [TABLE_NAME.get(name, name) for name, _k, _l in RETAIL_SOURCES[source]]
 
 
-def rejects(feed: DataFrame, parsed: bool = False) -> DataFrame:
-    """Every retail data line that cannot be typed, with the failing column and the reason."""
-    if not parsed:
-        feed, parsed = parsed_lines(feed, list(RETAIL_SOURCES)), True
-    parts = []
+def checked_lines(feed: DataFrame, parsed: bool = False) -> DataFrame:
+    """Every retail data line with its first failure (null when valid).
+
+    One branch per source: each branch reads and parses only its own source's lines,
+    so the feed is parsed once in total and every branch keeps a compact expression.
+    """
+    lines = feed if parsed else parsed_lines(feed, list(RETAIL_SOURCES))
+    out = None
     for source in RETAIL_SOURCES:
-        c = conform(feed, source, parsed).where(F.col("failure").isNotNull())
-        parts.append(
-            c.select(
-                "file_name", F.col("line_no").cast("int").alias("line_no"), "run_date",
-                F.col("failure.column_name").alias("column_name"), F.col("failure.reason").alias("reason"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        part = conform(lines, source, parsed=True)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
+def rejects(feed: DataFrame, parsed: bool = False) -> DataFrame:
+    """Every retail data line that cannot be typed, with the failing column and the reason."""
+    return checked_lines(feed, parsed).where(F.col("failure").isNotNull()).select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), "run_date",
+        F.col("failure.column_name").alias("column_name"), F.col("failure.reason").alias("reason"),
+    )
+
+
 def valid_rows(feed: DataFrame, source: str, parsed: bool = False) -> DataFrame:
     """Typed rows of the valid lines of ``source`` plus their provenance columns."""
     return conform(feed, source, parsed).where(F.col("failure").isNull()).select(
