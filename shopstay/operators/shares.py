@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
     """Append the columns of a one-row ``total`` frame to every row of ``df``.
 
-    ``total`` must be a global aggregate (exactly one row), so broadcasting it is
-    safe at any data size; the join is on a constant key, not a cartesian product.
+    ``total`` must be a global aggregate (exactly one row). Each of its columns is
+    attached as an uncorrelated scalar subquery: computed once, then used as a
+    constant, so there is neither a join nor a driver round trip.
     """
-    key = "__total_key"
-    return (
-        df.withColumn(key, F.lit(1))
-        .join(F.broadcast(total.withColumn(key, F.lit(1))), key)
-        .drop(key)
-    )
+    out = df
+    for name in total.columns:
+        out = out.withColumn(name, total.select(name).scalar())
+    return out
 
 
 def above_group_mean(df: DataFrame, group: str, value: str, mean_of: DataFrame | None = None) -> DataFrame:
