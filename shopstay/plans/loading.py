@@ -23,7 +23,15 @@ from shopstay.sources import feed as fd
 LOAD_COLUMNS = ["run_date", "source", "file_name", "line_no", "record_key"]
 
 
-def _write_dated(df: DataFrame, path: str, partition: str) -> None:
+def _write_dated(df: DataFrame, path: str, partition: str, order: Sequence[str] = ()) -> None:
+    """Replace the ``partition`` values present in ``df`` under ``path``, leaving the rest.
+
+    Rows are range-partitioned on (partition, order...) first, so each task writes
+    one or two partition folders: files stay about one per task instead of one
+    per task and date, and a large date is still split over many tasks.
+    """
+    if order:
+        df = df.repartitionByRange(partition, *order)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -47,9 +55,10 @@ def load_feed(feed: DataFrame, dest: str, run_dates: Sequence | None = None,
     parsed = fd.parsed_lines(feed, chosen).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for source in chosen:
-            _write_dated(fd.valid_rows(parsed, source, parsed=True), f"{dest}/{source}", "run_date")
+            _write_dated(fd.valid_rows(parsed, source, parsed=True), f"{dest}/{source}", "run_date",
+                         ("file_name", "line_no"))
         if sources is None:
-            _write_dated(fd.rejects(parsed, parsed=True), f"{dest}/_rejects", "run_date")
+            _write_dated(fd.rejects(parsed, parsed=True), f"{dest}/_rejects", "run_date", ("file_name", "line_no"))
     finally:
         parsed.unpersist()
 
@@ -58,7 +67,7 @@ def load_hotel_feed(feed: DataFrame, dest: str, run_dates: Sequence | None = Non
     """Write the typed rows of the hotel files as dated partitions of ``<dest>/hotels``."""
     if run_dates is not None:
         feed = feed.where(F.col("run_date").isin(*[_as_date(d) for d in run_dates]))
-    _write_dated(fd.booking_file_rows(feed), f"{dest}/hotels", "run_date")
+    _write_dated(fd.booking_file_rows(feed), f"{dest}/hotels", "run_date", ("file_name", "line_no"))
 
 
 def load_run_date(feed: DataFrame, dest: str, run_date) -> None:
