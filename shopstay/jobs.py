@@ -322,6 +322,11 @@ def shopper_state_as_of(spark: SparkSession, folder: str, as_of="2019-01-07") ->
     return feed_jobs.shopper_upsert(spark, t.shoppers, t.feed_lines, fresh_folder(spark, "shopper-state"), as_of=as_of)
 
 
+def product_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return feed_jobs.product_upsert(spark, t.products, t.feed_lines, fresh_folder(spark, "product-upsert"))
+
+
 def order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return feed_jobs.order_upsert(spark, t.shop_orders, t.feed_lines, fresh_folder(spark, "order-upsert"))

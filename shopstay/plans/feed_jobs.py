@@ -48,6 +48,13 @@ def shopper_upsert(spark: SparkSession, shoppers: DataFrame, feed: DataFrame, de
     return loading.store_state(spark, state, f"{dest}/customer_state", as_of)
 
 
+def product_upsert(spark: SparkSession, products: DataFrame, feed: DataFrame, dest: str) -> DataFrame:
+    """The catalogue after merging every valid product line by product_id (latest delivery wins)."""
+    loading.load_feed(feed, f"{dest}/load", sources=["product"])
+    changes = loading.read_snapshot(spark, f"{dest}/load", "product")
+    return loading.state_as_of(products, changes, "product_id")
+
+
 def order_upsert(spark: SparkSession, orders: DataFrame, feed: DataFrame, dest: str) -> DataFrame:
     """Orders after merging the valid order lines; a feed line's loaded_at is its copy's arrival."""
     loading.load_feed(feed, f"{dest}/load", sources=["orders"])

@@ -181,6 +181,16 @@ def test_shopper_upsert_matches_plain_python(spark, folder):
     assert sorted(got, key=repr) == sorted(base.values(), key=repr)
 
 
+def test_product_upsert_matches_plain_python(spark, folder):
+    base = {r["product_id"]: tuple(r.values()) for r in pq.read_table(os.path.join(folder, "products.parquet")).to_pylist()}
+    changed = _latest_valid(folder, "product")
+    assert changed
+    for key, (_order, vals, _recv) in changed.items():
+        base[key] = tuple(vals)
+    got = [tuple(x) for x in jobs.product_upsert(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(base.values(), key=repr)
+
+
 def test_order_upsert_matches_plain_python(spark, folder):
     rows = pq.read_table(os.path.join(folder, "shop_orders.parquet")).to_pylist()
     base = {}
