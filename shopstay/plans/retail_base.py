@@ -1,12 +1,13 @@
 """Shared views of the retail tables.
 
 Order rows and order lines arrive with exact repeats, so every report starts from
-their distinct rows. Both are hash-partitioned on ``order_id`` *before*
-de-duplicating: that one exchange satisfies the distinct (which needs all
-columns clustered) and the order/line join that follows, so the largest table is
-shuffled once. Lines are then folded to one row per order inside the same
-partitioning, which turns the line-to-order join into a join of two order-grained
-inputs and keeps a hot product or customer from ever becoming a hot join key.
+their distinct rows. De-duplication hashes whole rows, which spreads any hot
+order or customer evenly, and map-side partial aggregation collapses repeated
+rows before they move. Lines are then folded to one row per order with a partial
+aggregate *before* the shuffle on ``order_id``, so even an order holding a third
+of all lines sends one row per map task. Reports join at order grain afterwards,
+and join to shoppers and products only after folding to customer or product
+grain, so no hot key ever reaches a join or a single task in bulk.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ MONEY = "decimal(38,3)"
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Distinct rows of the orders table, partitioned by order_id."""
-    return orders.repartition("order_id").dropDuplicates()
+    """Distinct rows of the orders table."""
+    return orders.dropDuplicates()
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Distinct rows of the order-lines table, partitioned by order_id."""
-    return lines.repartition("order_id").dropDuplicates()
+    """Distinct rows of the order-lines table."""
+    return lines.dropDuplicates()
 
 
 def line_revenue() -> Column:

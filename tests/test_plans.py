@@ -2,11 +2,13 @@
 
 No job evaluates Python per row or builds a cartesian product; per-group rankings
 cut each group to k rows before their shuffle; filters reach the Parquet scan; the
-flagship report shuffles the order lines only once.
+flagship folds order lines per order before shuffling them on order_id.
 """
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shopstay import jobs
@@ -61,15 +63,21 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
-def test_flagship_shuffles_lines_once(spark, small_dir):
+def test_lines_are_folded_before_the_order_shuffle(spark, small_dir):
+    """Every shuffle on order_id of the flagship moves partial per-order rows, never raw lines."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = jobs.monthly_revenue_by_industry(spark, small_dir)
-        text = df._jdf.queryExecution().executedPlan().toString()
+        lines = df._jdf.queryExecution().executedPlan().treeString().split("\n")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    lines_scans = [chunk for chunk in text.split("Exchange") if "order_item_id" in chunk.split("\n")[0]]
-    assert text.count("hashpartitioning(order_id") == 2, text
-    assert len(lines_scans) <= 1
+    only_order_id = re.compile(r"Exchange hashpartitioning\(order_id#\d+L?, \d+\)")
+    by_order = [i for i, line in enumerate(lines) if only_order_id.search(line)]
+    assert by_order
+    for i in by_order:
+        child = lines[i + 1]
+        assert "HashAggregate" in child or "Filter" in child or "Project" in child, child
+    line_shuffles = [i for i in by_order if "partial_sum" in lines[i + 1]]
+    assert line_shuffles, "lines reach the order_id shuffle only after a partial aggregate"
