@@ -363,7 +363,7 @@ def lapsed_customers(shoppers: DataFrame, orders: DataFrame, months: int = 12, a
     since = F.add_months(as_of_col(as_of), -months)
     recent = distinct_orders(orders).where(
         approved() & (F.col("online_order") == F.lit(True)) & (F.col("order_date") >= since)
-    ).select("customer_id")
+    ).select("customer_id").distinct()
     eligible = shoppers.where(
         (F.col("deceased_indicator") == F.lit("N"))
         & (F.col("owns_car") == F.lit(True))
@@ -498,12 +498,13 @@ def _finish_stats(shoppers: DataFrame, per_customer: DataFrame) -> DataFrame:
 
 
 def customer_order_stats_window(shoppers: DataFrame, orders: DataFrame, lines: DataFrame,
-                                salts: int = 64) -> DataFrame:
+                                salts: int = 1024) -> DataFrame:
     """The line-grain statistics of :func:`customer_order_stats`, computed with window functions.
 
     Windows alone, in two levels so no customer's rows meet in one window frame:
     the first window runs over (customer, salt) with the salt taken from the order_id,
-    the second combines at most ``salts`` partial rows per customer. Distinct orders
+    the second combines at most ``salts`` partial rows per customer, so neither level
+    gathers a very active customer's rows in one window partition. Distinct orders
     are counted by flagging each order's first row, so no set of ids is held in memory.
     """
     rev = line_revenue()
