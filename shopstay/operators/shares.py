@@ -40,10 +40,14 @@ def above_group_mean(df: DataFrame, group: str, value: str, mean_of: DataFrame |
     )
 
 
-def fill_days(df: DataFrame, calendar: DataFrame, day: str, fills: dict[str, Column | int]) -> DataFrame:
-    """Left-join ``df`` onto a calendar on ``day``; missing values become ``fills``."""
-    out = calendar.join(df, calendar[calendar.columns[0]] == df[day], "left")
-    out = out.drop(day).withColumnRenamed(calendar.columns[0], day)
+def fill_days(df: DataFrame, calendar: DataFrame, day: str, fills: dict[str, object]) -> DataFrame:
+    """Every day of ``calendar`` (a one-column frame of dates) with ``df``'s values for it.
+
+    Days missing from ``df`` get ``fills`` (column -> value); other columns stay null.
+    """
+    days = calendar.select(F.col(calendar.columns[0]).alias(day))
+    out = days.join(df, day, "left")
     for name, fill in fills.items():
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(fill) if not isinstance(fill, Column) else fill))
+        value = fill if isinstance(fill, Column) else F.lit(fill)
+        out = out.withColumn(name, F.coalesce(F.col(name), value).cast(df.schema[name].dataType))
     return out

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstay.functions.dates import as_date_literal, completed_age, calendar
 from shopstay.functions.numbers import percent
 from shopstay.operators.ranking import extremes, nth_per_group, top_k, top_k_per_group
-from shopstay.operators.shares import above_group_mean
+from shopstay.operators.shares import above_group_mean, fill_days
 from shopstay.plans.retail_base import (
     MONEY,
     approved,
@@ -231,11 +231,7 @@ def daily_online_orders(orders: DataFrame, start="2017-04-01", end="2017-04-09",
     )
     if fill:
         days = calendar(orders.sparkSession, start, end, "order_date")
-        daily = days.join(daily, "order_date", "left").select(
-            "order_date",
-            F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
-            F.coalesce("unique_customers", F.lit(0)).cast("bigint").alias("unique_customers"),
-        )
+        daily = fill_days(daily, days, "order_date", {"order_count": 0, "unique_customers": 0})
     return daily.orderBy("order_date")
 
 
