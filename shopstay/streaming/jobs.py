@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,7 +148,9 @@ def daily_revenue(orders_stream: DataFrame, lines: DataFrame, dest: str, checkpo
     are recomputed from their facts, so a row landing 90 days late updates its day.
     """
     spark = orders_stream.sparkSession
-    totals = order_line_totals(lines).select("order_id", "revenue")
+    # The static side of a stream-static join is re-read every micro-batch; keeping
+    # the per-order totals persisted folds the lines once for the whole run.
+    totals = order_line_totals(lines).select("order_id", "revenue").persist(StorageLevel.MEMORY_AND_DISK)
     fresh = (
         orders_stream.dropDuplicates()
         .where(approved() & F.col("order_date").isNotNull())
@@ -175,7 +178,10 @@ def daily_revenue(orders_stream: DataFrame, lines: DataFrame, dest: str, checkpo
         finally:
             batch.unpersist()
 
-    run_until_caught_up(fresh, write, checkpoint)
+    try:
+        run_until_caught_up(fresh, write, checkpoint)
+    finally:
+        totals.unpersist()
 
 
 def read_daily_revenue(spark: SparkSession, dest: str) -> DataFrame:
