@@ -5,8 +5,9 @@ Every report starts from the distinct booking rows. "Confirmed" is status
 are doubles in the source; they are read into decimals at their printed value so
 sums, means and shares are exact and round half up from the exact value.
 
-Where the original notebook computed something other than its task statement,
-the function's defaults follow the task and arguments reproduce the notebook.
+Several reports have two readings: the question as asked, and the figures the
+hotel's first analysis actually produced. Defaults follow the question; arguments
+give the first-analysis figures, so both stay comparable.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def top_months_by_share(bookings: DataFrame, year: int = 2018, status: str = CAN
 
     ``base='month'`` ranks by the unrounded share of the month's own bookings (the
     cancellation rate). ``base='all'`` ranks by the count and divides by every booking
-    of every year, as the original notebook did. Ties go to the smaller month.
+    of every year, as the first analysis did. Ties go to the smaller month.
     """
     b = distinct_bookings(bookings)
     of_year = b.where(F.col("year") == F.lit(year))
@@ -151,7 +152,7 @@ def segment_revenue(bookings: DataFrame, segments: Sequence[str] = SEGMENTS, sta
 
     Defaults: mean stay revenue of confirmed bookings, one column per segment in
     ``segments`` (null where a month has none). ``status='Canceled', revenue='rate',
-    agg='sum', wide=False`` gives the notebook's long table of summed nightly prices.
+    agg='sum', wide=False`` gives the first analysis's long table of summed nightly prices.
     """
     b = _with_status(distinct_bookings(bookings), status)
     value = stay_revenue() if revenue == "stay" else price()
@@ -182,7 +183,7 @@ def top_guests(bookings: DataFrame, k: int = 5, repeat_only: bool = True, revenu
     """The k confirmed booking ids with the most revenue and their share of the total, 5 decimals.
 
     Defaults: repeat guests only, stay revenue. ``repeat_only=False, revenue='rate'``
-    ranks every confirmed booking by its nightly price, as the notebook did.
+    ranks every confirmed booking by its nightly price, as the first analysis did.
     """
     b = distinct_bookings(bookings).where(F.col("status") == F.lit(CONFIRMED))
     if repeat_only:

@@ -1,7 +1,7 @@
 """Retail analyses over shoppers, products, orders and order lines.
 
-Every function takes DataFrames and returns a lazy DataFrame. Literal thresholds
-of the original reports are default arguments. Joins to shoppers and products
+Every function takes DataFrames and returns a lazy DataFrame. The standard
+thresholds of each report are default arguments. Joins to shoppers and products
 happen after the facts have been folded to customer or product grain, so a
 customer that places a third of all orders, or a product on a tenth of all lines,
 contributes a handful of pre-aggregated rows rather than a skewed join key.

@@ -2,7 +2,7 @@
 
 ``read_csv`` reads delimited files under a declared schema: the header line is
 skipped, columns bind by position, and a value that does not parse as its column's
-type becomes null while the row is kept. ``create_tables`` declares the project's
+type becomes null while the row is kept. ``create_tables`` declares the
 tables in the session catalog as Parquet tables, idempotently.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Declared types of the project's tables (DDL column lists, in table order).
+# Declared types of the shop and hotel tables (DDL column lists, in table order).
 TABLE_DDL = {
     "shoppers": (
         "customer_id BIGINT, first_name STRING, last_name STRING, gender STRING, dob DATE, job_title STRING, "

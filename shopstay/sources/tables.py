@@ -1,4 +1,4 @@
-"""Reading the project's Parquet tables.
+"""Reading the shop and hotel Parquet tables.
 
 Tables live as ``<folder>/<name>.parquet`` (a file or a directory of part files).
 Reads select the declared columns so a wider file never leaks extra columns into
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Declared columns of each project table, in table order.
+# Declared columns of each table, in table order.
 COLUMNS = {
     "shoppers": [
         "customer_id", "first_name", "last_name", "gender", "dob", "job_title",
