@@ -76,3 +76,15 @@ def normalized_transactions(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("item_list_price_at_sale").try_cast("decimal(10,3)").alias("list_price"),
         F.col("item_standard_cost_at_sale").try_cast("decimal(10,3)").alias("standard_cost"),
     ).distinct()
+
+
+def normalize(shoppers: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """The whole normalised schema at once: place, customer, product, transaction, and the
+    postcode conflicts the place table had to resolve."""
+    return {
+        "place": normalized_places(shoppers),
+        "customer": normalized_customers(shoppers),
+        "product": normalized_products(products),
+        "transaction": normalized_transactions(orders, lines),
+        "conflicts": postcode_conflicts(shoppers),
+    }

@@ -221,3 +221,19 @@ def test_key_checks_report_null_and_repeated_keys_but_not_null_references(spark)
     assert keys == {("shoppers", "1", 2), ("shoppers", None, 1)}
     refs = {(r.relation, r.fk_value, r.rows) for r in integrity.foreign_key_orphans(tables).collect()}
     assert refs == {("shop_orders.customer_id", 9, 1)}
+
+
+def test_normalized_schema_keys_hold(spark, small_dir):
+    from shopstay.plans.normalize import normalize
+    from shopstay.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    out = normalize(t.shoppers, t.products, t.shop_orders, t.order_lines)
+    tables = {"place": ("postcode",), "customer": ("customer_id",), "product": ("product_id",)}
+    for name, key in tables.items():
+        df = out[name]
+        assert df.count() == df.select(*key).distinct().count(), name
+    # every customer's integer postcode has a place
+    places = out["place"].select("postcode")
+    customers = out["customer"].where("postcode IS NOT NULL").select("postcode")
+    assert customers.join(places, "postcode", "left_anti").count() == 0
