@@ -300,6 +300,10 @@ def booking_file_read(spark: SparkSession, folder: str) -> DataFrame:
     return feed_jobs.booking_file_read(Tables(spark, folder).feed_lines)
 
 
+def booking_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.booking_file_rejects(Tables(spark, folder).feed_lines)
+
+
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return feed.rejects(Tables(spark, folder).feed_lines)
 

@@ -255,3 +255,32 @@ def booking_file_rows(feed: DataFrame) -> DataFrame:
     lines = parsed_lines(feed, ["hotels"])
     cols = [typed(field(i), kind).alias(name) for i, (name, kind) in enumerate(HOTEL_COLUMNS)]
     return lines.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cols, "run_date", "received_at")
+
+
+def booking_file_rejects(feed: DataFrame) -> DataFrame:
+    """Hotel data lines with a problem, and the first one found.
+
+    In order: a field count different from the header's ('field_count'), an empty
+    id ('bad_key'), or a non-empty value that is not of its column's type
+    ('bad_type', the first such column in file order). The booking read keeps these
+    lines with nulls in place of bad values; this report says which lines those are.
+    """
+    checks = [
+        F.when(
+            F.size("fields") != F.col("header_fields"),
+            F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("field_count").alias("reason")),
+        ),
+        F.when(field(0).isNull(), F.struct(F.lit("id").alias("column_name"), F.lit("bad_key").alias("reason"))),
+    ]
+    for i, (name, kind) in enumerate(HOTEL_COLUMNS):
+        v = field(i)
+        if kind != "string":
+            checks.append(
+                F.when(v.isNotNull() & ~type_ok(v, kind),
+                       F.struct(F.lit(name).alias("column_name"), F.lit("bad_type").alias("reason")))
+            )
+    lines = parsed_lines(feed, ["hotels"]).withColumn("failure", F.coalesce(*checks))
+    return lines.where(F.col("failure").isNotNull()).select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), "run_date",
+        F.col("failure.column_name").alias("column_name"), F.col("failure.reason").alias("reason"),
+    )

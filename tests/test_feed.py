@@ -136,6 +136,26 @@ def test_booking_file_read_matches_plain_python(spark, folder):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+def test_booking_file_rejects_match_plain_python(spark, folder):
+    expected = set()
+    for r, fields, hc in py_data_lines(feed_rows(folder), {"hotels"}):
+        failure = None
+        if len(fields) != hc:
+            failure = (None, "field_count")
+        elif fields[0] == "":
+            failure = ("id", "bad_key")
+        else:
+            for i, (name, kind) in enumerate(fd.HOTEL_COLUMNS):
+                v = fields[i] if i < len(fields) else ""
+                if kind != "string" and v != "" and not py_type_ok(v, kind):
+                    failure = (name, "bad_type")
+                    break
+        if failure:
+            expected.add((r["file_name"], r["line_no"], r["run_date"], *failure))
+    got = {tuple(x) for x in jobs.booking_file_rejects(spark, folder).collect()}
+    assert got == expected and expected
+
+
 def test_daily_load_and_audit_match_plain_python(spark, folder):
     loaded, audit = set(), {}
     lines = py_data_lines(feed_rows(folder), set(fd.RETAIL_SOURCES))

@@ -30,7 +30,7 @@ BATCH_JOBS = [
     "monthly_room_revenue", "impossible_arrival_dates", "booking_duplicates",
     "approx_median_lead_time_by_segment", "key_violations", "foreign_key_orphans", "normalized_places",
     "postcode_conflicts", "normalized_customers", "normalized_products", "normalized_transactions",
-    "booking_file_read", "feed_rejects", "daily_load_audit", "approx_monthly_unique_buyers",
+    "booking_file_read", "booking_file_rejects", "feed_rejects", "daily_load_audit", "approx_monthly_unique_buyers",
     "approx_order_value_quantiles", "approx_top_products",
 ]
 
