@@ -162,6 +162,7 @@ def daily_revenue(orders_stream: DataFrame, lines: DataFrame, dest: str, checkpo
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("order_month", F.trunc("order_date", "month")).persist()
         try:
+            # the months a batch touches: a few values, bounded by the calendar
             months = [r[0] for r in batch.select("order_month").distinct().collect()]
             if not months:
                 return
@@ -206,6 +207,7 @@ def feed_ingest(feed_stream: DataFrame, dest: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            # the run dates a batch touches: a few values, one per delivery day
             dates = [r[0] for r in batch.select("run_date").distinct().collect()]
             if not dates:
                 return
