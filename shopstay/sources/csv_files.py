@@ -11,33 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Declared types of the shop and hotel tables (DDL column lists, in table order).
-TABLE_DDL = {
-    "shoppers": (
-        "customer_id BIGINT, first_name STRING, last_name STRING, gender STRING, dob DATE, job_title STRING, "
-        "job_industry_category STRING, wealth_segment STRING, deceased_indicator STRING, owns_car BOOLEAN, "
-        "address STRING, postcode STRING, state STRING, country STRING, property_valuation DECIMAL(18,3)"
-    ),
-    "products": (
-        "product_id BIGINT, brand STRING, product_line STRING, product_class STRING, product_size STRING, "
-        "list_price DECIMAL(18,3), standard_cost DECIMAL(18,3)"
-    ),
-    "shop_orders": (
-        "order_id BIGINT, customer_id BIGINT, order_date DATE, online_order BOOLEAN, order_status STRING, "
-        "loaded_at TIMESTAMP_NTZ"
-    ),
-    "order_lines": (
-        "order_item_id BIGINT, order_id BIGINT, product_id BIGINT, quantity INT, "
-        "item_list_price_at_sale DECIMAL(18,3), item_standard_cost_at_sale DECIMAL(18,3)"
-    ),
-    "bookings": (
-        "id STRING, n_adults INT, n_children INT, weekend_nights INT, week_nights INT, meal_plan STRING, "
-        "car_parking_space INT, room_type STRING, lead_time INT, year INT, month INT, day INT, "
-        "market_segment STRING, repeated_guest INT, previous_cancellations INT, "
-        "previous_bookings_not_canceled INT, avg_room_price DOUBLE, special_requests INT, status STRING"
-    ),
-}
-
+from shopstay.sources.tables import TABLE_DDL
 
 def schema_of(table: str) -> T.StructType:
     return T.StructType.fromDDL(TABLE_DDL[table])

@@ -39,3 +39,25 @@ def test_create_tables_is_idempotent(spark):
         cols = [f.name for f in spark.table(table).schema.fields]
         assert cols == COLUMNS[table[2:]]
     assert str(spark.table("t_products").schema["list_price"].dataType) == "DecimalType(18,3)"
+
+
+def test_declared_columns_match_declared_types(spark):
+    from pyspark.sql import types as T
+
+    from shopstay.sources.tables import TABLE_DDL
+
+    for name, cols in COLUMNS.items():
+        assert [f.name for f in T.StructType.fromDDL(TABLE_DDL[name]).fields] == cols, name
+
+
+def test_reads_cast_drifted_types_back(spark, small_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from shopstay.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="drift-")
+    table = pq.read_table(os.path.join(small_dir, "feed_lines.parquet"))
+    table = table.set_column(1, "line_no", table["line_no"].cast(pa.int64()))
+    pq.write_table(table, os.path.join(folder, "feed_lines.parquet"))
+    assert dict(read_table(spark, folder, "feed_lines").dtypes)["line_no"] == "int"
