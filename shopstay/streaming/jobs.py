@@ -36,8 +36,12 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(folder)
 
 
-def landing_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files dropped into a landing folder, oldest first."""
+def landing_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Stream the Parquet files dropped into a landing folder, oldest first.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` files, so a backlog is
+    worked off in bounded batches rather than one batch of everything.
+    """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
