@@ -61,3 +61,12 @@ def test_reads_cast_drifted_types_back(spark, small_dir):
     table = table.set_column(1, "line_no", table["line_no"].cast(pa.int64()))
     pq.write_table(table, os.path.join(folder, "feed_lines.parquet"))
     assert dict(read_table(spark, folder, "feed_lines").dtypes)["line_no"] == "int"
+
+
+def test_command_line_runs_a_job(spark, small_dir):
+    from shopstay import cli
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
+    assert "monthly_revenue_by_industry" in cli.job_names() and "_bookings" not in cli.job_names()
+    assert cli.main(["customers_by_industry", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() > 0
