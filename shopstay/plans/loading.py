@@ -90,22 +90,29 @@ def loaded_lines(spark: SparkSession, dest: str) -> DataFrame:
 
 
 def load_audit(feed: DataFrame) -> DataFrame:
-    """Per retail file: data lines of the counted copy, loaded and rejected counts, copies."""
-    per_file = fd.checked_lines(feed).groupBy("file_name").agg(
+    """Per retail file: data lines of the counted copy, loaded and rejected counts, copies.
+
+    Every file appears, including one whose counted copy holds no data lines.
+    """
+    retail = feed.where(fd.source_of(F.col("file_name")).isin(*fd.RETAIL_SOURCES))
+    files = fd.latest_copies(retail).groupBy("file_name").agg(
         F.first("run_date").alias("run_date"),
-        F.first("source").alias("source"),
+        fd.source_of(F.first("file_name")).alias("source"),
+        F.max("received_at").alias("received_at"),
+    )
+    counts = fd.checked_lines(feed).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("failure").isNull()).alias("loaded"),
         F.count_if(F.col("failure").isNotNull()).alias("rejected"),
-        F.max("received_at").alias("received_at"),
-    )
-    copies = (
-        feed.where(fd.source_of(F.col("file_name")).isin(*fd.RETAIL_SOURCES))
-        .groupBy("file_name")
-        .agg(F.count_distinct("received_at").alias("copies"))
     )
-    return per_file.join(copies, "file_name").select(
-        "file_name", "run_date", "source", "data_lines", "loaded", "rejected", "received_at", "copies"
+    copies = retail.groupBy("file_name").agg(F.count_distinct("received_at").alias("copies"))
+    zero = F.lit(0).cast("bigint")
+    return files.join(counts, "file_name", "left").join(copies, "file_name").select(
+        "file_name", "run_date", "source",
+        F.coalesce("data_lines", zero).alias("data_lines"),
+        F.coalesce("loaded", zero).alias("loaded"),
+        F.coalesce("rejected", zero).alias("rejected"),
+        "received_at", "copies",
     )
 
 

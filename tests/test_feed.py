@@ -171,10 +171,15 @@ def test_daily_load_and_audit_match_plain_python(spark, folder):
             loaded.add((r["run_date"], source, r["file_name"], r["line_no"], int(fields[0])))
     got = {tuple(x) for x in jobs.daily_feed_load(spark, folder).collect()}
     assert got == loaded
-    copies = {}
+    copies, latest = {}, {}
     for r in feed_rows(folder):
         if r["file_name"].split("/")[0] in fd.RETAIL_SOURCES:
             copies.setdefault(r["file_name"], set()).add(r["received_at"])
+            latest[r["file_name"]] = max(latest.get(r["file_name"], r["received_at"]), r["received_at"])
+    for r in feed_rows(folder):
+        f = r["file_name"]
+        if f in latest and f not in audit and r["received_at"] == latest[f]:
+            audit[f] = [r["run_date"], f.split("/")[0], 0, 0, 0, latest[f]]
     expected_audit = {(f, *a, len(copies[f])) for f, a in audit.items()}
     got_audit = {tuple(x) for x in jobs.daily_load_audit(spark, folder).collect()}
     assert got_audit == expected_audit
@@ -290,6 +295,14 @@ def hand_feed(spark):
     return spark.createDataFrame(rows, "file_name string, line_no int, run_date date, received_at timestamp_ntz, line string")
 
 
+def test_audit_lists_a_file_with_only_a_header(spark):
+    rows = [("orders/20190101/s9.csv", 1, dt.date(2019, 1, 1), dt.datetime(2019, 1, 2, 1), "order_id,customer_id,"
+             "order_date,online_order,order_status")]
+    one = spark.createDataFrame(rows, "file_name string, line_no int, run_date date, received_at timestamp_ntz, line string")
+    got = [tuple(r) for r in loading.load_audit(one).collect()]
+    assert got == [("orders/20190101/s9.csv", dt.date(2019, 1, 1), "orders", 0, 0, 0, dt.datetime(2019, 1, 2, 1), 1)]
+
+
 def test_hand_made_rejects(hand_feed):
     got = {(r.line_no, r.column_name, r.reason) for r in fd.rejects(hand_feed).collect()}
     assert got == {
