@@ -47,3 +47,17 @@ def percent(part, whole, places: int, scale: int = 0) -> Column:
 def round_double(c, places: int) -> Column:
     """Half-up rounding of a double through its shortest decimal form (Spark's ``round``)."""
     return F.round(_as_col(c), places)
+
+
+_DIGITS = 10 ** 18
+
+
+def ratio_sort_keys(num, den) -> list[Column]:
+    """Integer keys that order ``num / den`` exactly (``num >= 0``, ``den > 0``): the first 18
+    and the next 18 decimal digits of the ratio. Sorting on both, in the same direction,
+    orders ratios exactly whenever the product of two denominators is below 1e36."""
+    n, d = _as_col(num).cast(_INT), _as_col(den).cast(_INT)
+    scale = F.lit(_DIGITS).cast(_INT)
+    first = F.call_function("div", n * scale, d)
+    rest = F.call_function("div", (n * scale - first.cast(_INT) * d) * scale, d)
+    return [first, rest]

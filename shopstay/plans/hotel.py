@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstay.functions.dates import as_date_literal, date_from_parts
-from shopstay.functions.numbers import percent, round_ratio
+from shopstay.functions.numbers import percent, ratio_sort_keys, round_ratio
 from shopstay.operators.ranking import top_k
 from shopstay.operators.shares import with_total
 
@@ -89,7 +89,7 @@ def top_months_by_share(bookings: DataFrame, year: int = 2018, status: str = CAN
     """The k months of ``year`` ranked by bookings of ``status``.
 
     ``base='month'`` ranks by the unrounded share of the month's own bookings (the
-    cancellation rate). ``base='all'`` ranks by the count and divides by every booking
+    cancellation rate), compared exactly. ``base='all'`` ranks by the count and divides by every booking
     of every year, as the first analysis did. Ties go to the smaller month.
     """
     b = distinct_bookings(bookings)
@@ -99,11 +99,8 @@ def top_months_by_share(bookings: DataFrame, year: int = 2018, status: str = CAN
         monthly = of_year.groupBy("month").agg(
             F.count_if(is_status).alias("bookings"), F.count(F.lit(1)).alias("total")
         )
-        ranked = top_k(
-            monthly,
-            [(F.col("bookings").cast("double") / F.col("total").cast("double")).desc(), F.col("month").asc()],
-            k,
-        )
+        share_keys = [key.desc() for key in ratio_sort_keys("bookings", "total")]
+        ranked = top_k(monthly, [*share_keys, F.col("month").asc()], k)
         return ranked.select("month", "bookings", percent("bookings", "total", 2).alias("share_pct"))
     if base == "all":
         monthly = of_year.where(is_status).groupBy("month").agg(F.count(F.lit(1)).alias("bookings"))

@@ -237,3 +237,15 @@ def test_normalized_schema_keys_hold(spark, small_dir):
     places = out["place"].select("postcode")
     customers = out["customer"].where("postcode IS NOT NULL").select("postcode")
     assert customers.join(places, "postcode", "left_anti").count() == 0
+
+
+def test_ratio_keys_order_near_equal_shares_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from shopstay.functions.numbers import ratio_sort_keys
+
+    # 333333333333333334/1e18 and 1/3 agree to 17 digits; doubles cannot tell them apart
+    rows = [(1, 1, 3), (2, 333333333333333334, 10**18), (3, 333333333333333333, 10**18)]
+    df = spark.createDataFrame(rows, "id int, a long, b long")
+    ordered = [r.id for r in df.orderBy(*[k.desc() for k in ratio_sort_keys("a", "b")]).collect()]
+    assert ordered == [2, 1, 3]
