@@ -175,6 +175,11 @@ def age_band_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return retail.age_band_revenue(t.shoppers, t.shop_orders, t.order_lines)
 
 
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return retail.rfm_scores(t.shoppers, t.shop_orders, t.order_lines)
+
+
 # --- hotel --------------------------------------------------------------------
 
 def _bookings(spark: SparkSession, folder: str) -> DataFrame:

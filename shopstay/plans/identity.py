@@ -9,6 +9,8 @@ by a third of all shoppers adds one edge per shopper, never all pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ def link_edges(shoppers: DataFrame) -> DataFrame:
         "home": (["address", "postcode"], [_norm("address"), F.col("postcode")]),
     }
     parts = []
-    for _name, (needed, key_cols) in keys.items():
-        present = shoppers.where(F.greatest(*[F.col(c).isNull() for c in needed]) == F.lit(False))
+    for needed, key_cols in keys.values():
+        present = shoppers.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in needed]))
         keyed = present.select("customer_id", F.struct(*key_cols).alias("k"))
         centre = keyed.groupBy("k").agg(F.min("customer_id").alias("centre"))
         parts.append(keyed.join(centre, "k").select(F.col("customer_id").alias("a"), F.col("centre").alias("b")))

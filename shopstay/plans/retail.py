@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstay.functions.dates import as_date_literal, completed_age, calendar
@@ -681,3 +681,48 @@ def first_purchase_cohort_retention(orders: DataFrame) -> DataFrame:
         "cohort_month", F.col("months_since").cast("int").alias("months_since"), "cohort_size",
         "active_customers", percent("active_customers", "cohort_size", 2).alias("retention_pct"),
     )
+
+
+# --- customer value scores -------------------------------------------------------
+
+RFM_CUTS = (0.2, 0.4, 0.6, 0.8)
+
+
+def rfm_scores(shoppers: DataFrame, orders: DataFrame, lines: DataFrame, as_of="2019-01-01",
+               accuracy: int = 10000) -> DataFrame:
+    """Recency, frequency and monetary scores (1-5) of every shopper with an approved order before ``as_of``.
+
+    recency_days counts days from the last approved order to ``as_of``; frequency counts
+    distinct approved orders; monetary sums their line revenue. Each score is 1 plus the
+    number of quintile cut-offs the value passes (recency scores the other way: recent is
+    high). The cut-offs are one global approximate-percentile aggregate (rank error about
+    1/accuracy), attached as a scalar subquery, so no shopper ranking meets in one task.
+    """
+    cutoff = as_of_col(as_of)
+    per_order = distinct_orders(orders).where(
+        approved() & F.col("order_date").isNotNull() & (F.col("order_date") < cutoff)
+    ).join(order_line_totals(lines).select("order_id", "revenue"), "order_id", "left")
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.datediff(cutoff, F.max("order_date")).alias("recency_days"),
+        F.count_distinct("order_id").alias("frequency"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("monetary"),
+    )
+    buyers = shoppers.select("customer_id").join(per_customer, "customer_id")
+    cuts = buyers.agg(
+        *[F.percentile_approx(c, list(RFM_CUTS), accuracy).alias(f"{c}_cuts")
+          for c in ("recency_days", "frequency", "monetary")]
+    )
+
+    with_cuts = buyers.withColumn("cuts", cuts.select(F.struct(*cuts.columns)).scalar())
+
+    def passed(col: str) -> Column:
+        edges = F.col(f"cuts.{col}_cuts")
+        return F.aggregate(edges, F.lit(0), lambda acc, e: acc + F.when(F.col(col) > e, 1).otherwise(0))
+
+    scored = with_cuts.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        (F.lit(5) - passed("recency_days")).alias("r_score"),
+        (F.lit(1) + passed("frequency")).alias("f_score"),
+        (F.lit(1) + passed("monetary")).alias("m_score"),
+    )
+    return scored.withColumn("rfm", F.concat_ws("", "r_score", "f_score", "m_score"))

@@ -75,3 +75,39 @@ def test_median_lead_time_within_rank_error(spark, folder):
             continue
         v, n = got[seg], len(vals)
         assert sum(1 for x in vals if x <= v) >= 0.49 * n and sum(1 for x in vals if x < v) <= 0.51 * n
+
+
+def test_rfm_measures_exact_and_scores_follow_quintiles(spark, folder):
+    from shopstay.plans import retail
+    from shopstay.sources.tables import Tables
+
+    _, rows = duck_rows(folder, f"""WITH {O}, {L},
+        v AS (SELECT order_id, SUM(CAST(quantity * item_list_price_at_sale AS DECIMAL(38,3))) AS r FROM l GROUP BY 1),
+        a AS (SELECT o.customer_id, DATE '2019-01-01' - MAX(o.order_date) AS rec, COUNT(DISTINCT o.order_id) AS f,
+                     COALESCE(SUM(v.r), 0) AS m
+              FROM o LEFT JOIN v ON o.order_id = v.order_id
+              WHERE o.order_status = 'Approved' AND o.order_date IS NOT NULL AND o.order_date < DATE '2019-01-01'
+              GROUP BY 1)
+        SELECT a.* FROM a JOIN shoppers s ON a.customer_id = s.customer_id""")
+    exact = {c: (rec, f, m) for c, rec, f, m in rows}
+    t = Tables(spark, folder)
+    got = {r.customer_id: r for r in retail.rfm_scores(t.shoppers, t.shop_orders, t.order_lines).collect()}
+    assert set(got) == set(exact)
+    for c, (rec, f, m) in exact.items():
+        assert (got[c].recency_days, got[c].frequency, got[c].monetary) == (rec, f, m)
+    n = len(exact)
+    for name, key in (("recency_days", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
+        # scores split the values into ordered, non-overlapping ranges, none holding most shoppers
+        scores = {}
+        for r in got.values():
+            scores.setdefault(getattr(r, key), []).append(getattr(r, name))
+        ordered = sorted(scores)
+        for lo, hi in zip(ordered, ordered[1:]):
+            if key == "r_score":
+                assert min(scores[lo]) > max(scores[hi])
+            else:
+                assert max(scores[lo]) < min(scores[hi])
+        for s, members in scores.items():
+            share = len(members) / n
+            assert 1 <= s <= 5 and share < 0.45, (name, s, share)
+    assert all(r.rfm == f"{r.r_score}{r.f_score}{r.m_score}" for r in got.values())

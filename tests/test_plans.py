@@ -22,7 +22,7 @@ BATCH_JOBS = [
     "second_purchase_order", "max_order_gap", "top_customers_by_segment", "order_totals",
     "customer_revenue_summary", "monthly_brand_revenue", "product_margin_report",
     "first_purchase_cohort_retention", "state_wealth_revenue", "online_share_by_month",
-    "retail_daily_status_counts", "repeat_purchase_intervals", "age_band_revenue", "monthly_mean_nights",
+    "retail_daily_status_counts", "repeat_purchase_intervals", "age_band_revenue", "rfm_scores", "monthly_mean_nights",
     "monthly_mean_nights_all", "top_cancellation_months", "top_months_not_canceled_share",
     "monthly_mean_lead_time", "monthly_mean_lead_time_canceled", "segment_revenue_pivot",
     "segment_rate_sum_canceled", "top_repeat_guests", "top_bookings_by_rate_share", "daily_occupancy",
