@@ -318,7 +318,9 @@ def daily_feed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return loading.load_audit(Tables(spark, folder).feed_lines)
+    dest = fresh_folder(spark, "daily-load-audit")
+    loading.load_feed(Tables(spark, folder).feed_lines, dest)
+    return loading.read_audit(spark, dest)
 
 
 def shopper_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,10 +59,18 @@ def load_feed(feed: DataFrame, dest: str, run_dates: Sequence | None = None,
                          ("file_name", "line_no"))
         if sources is None:
             _write_dated(fd.rejects(parsed, parsed=True), f"{dest}/_rejects", "run_date", ("file_name", "line_no"))
+            _write_dated(load_audit(feed, parsed=parsed), f"{dest}/_audit", "run_date", ("file_name",))
     finally:
         parsed.unpersist()
 
 
+def read_audit(spark: SparkSession, dest: str) -> DataFrame:
+    """The per-file audit recorded by the loads under ``dest``."""
+    return spark.read.parquet(f"{dest}/_audit").select(
+        "file_name", "run_date", "source", "data_lines", "loaded", "rejected", "received_at", "copies"
+    )
+
+
 def load_hotel_feed(feed: DataFrame, dest: str, run_dates: Sequence | None = None) -> None:
     """Write the typed rows of the hotel files as dated partitions of ``<dest>/hotels``."""
     if run_dates is not None:
@@ -89,10 +97,11 @@ def loaded_lines(spark: SparkSession, dest: str) -> DataFrame:
     return out
 
 
-def load_audit(feed: DataFrame) -> DataFrame:
+def load_audit(feed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per retail file: data lines of the counted copy, loaded and rejected counts, copies.
 
-    Every file appears, including one whose counted copy holds no data lines.
+    Every file appears, including one whose counted copy holds no data lines. ``parsed``
+    may pass the already parsed lines of ``feed`` (from :func:`feed.parsed_lines`).
     """
     retail = feed.where(fd.source_of(F.col("file_name")).isin(*fd.RETAIL_SOURCES))
     files = fd.latest_copies(retail).groupBy("file_name").agg(
@@ -100,7 +109,8 @@ def load_audit(feed: DataFrame) -> DataFrame:
         fd.source_of(F.first("file_name")).alias("source"),
         F.max("received_at").alias("received_at"),
     )
-    counts = fd.checked_lines(feed).groupBy("file_name").agg(
+    checked = fd.checked_lines(parsed, parsed=True) if parsed is not None else fd.checked_lines(feed)
+    counts = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("failure").isNull()).alias("loaded"),
         F.count_if(F.col("failure").isNotNull()).alias("rejected"),
@@ -158,6 +168,11 @@ def store_state(spark: SparkSession, state: DataFrame, dest: str, as_of) -> Data
     return read_as_of(spark, dest, d)
 
 
+def latest_run_date(changes: DataFrame):
+    """The newest run date in a change log (one value), or None when it is empty."""
+    return changes.agg(F.max("run_date")).first()[0]
+
+
 def read_as_of(spark: SparkSession, dest: str, as_of) -> DataFrame:
     """A stored snapshot: the table as it stood after run date ``as_of``."""
     d = _as_date(as_of)
