@@ -232,6 +232,10 @@ def daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return hotel.daily_occupancy(_bookings(spark, folder))
 
 
+def rooms_on_the_books(spark: SparkSession, folder: str) -> DataFrame:
+    return hotel.rooms_on_the_books(_bookings(spark, folder))
+
+
 def daily_arrival_load(spark: SparkSession, folder: str) -> DataFrame:
     return hotel.daily_arrival_load(_bookings(spark, folder))
 

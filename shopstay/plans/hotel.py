@@ -290,6 +290,54 @@ def room_type_occupancy(bookings: DataFrame, start="2017-01-01", end="2018-12-31
     )
 
 
+# Days before a stay at which bookings on the books are counted.
+DAYS_BEFORE = (0, 7, 14, 30, 60, 90)
+
+
+def rooms_on_the_books(bookings: DataFrame, start="2017-01-01", end="2018-12-31",
+                       days_before=DAYS_BEFORE) -> DataFrame:
+    """Per day of [start, end] and lead ``t``: confirmed stays occupying that day that were
+    already booked ``t`` days before it (booking date = arrival - lead_time), with their guests.
+
+    The pickup curve of each night: how its occupancy built up as the stay approached.
+    Per lead, a stay counts on the days from max(arrival, booking date + t) to the day before
+    checkout, written as two change rows and summed along the calendar, as for occupancy.
+    Bookings without a lead time are left out.
+    """
+    stays = (
+        distinct_bookings(bookings)
+        .where((F.col("status") == F.lit(CONFIRMED)) & F.col("lead_time").isNotNull())
+        .select(arrival_date().alias("a"), nights().alias("nights"), guests().alias("g"), "lead_time")
+        .where(F.col("a").isNotNull() & (F.col("nights") > 0))
+        .select(
+            "g",
+            F.col("a"),
+            F.date_add("a", F.col("nights")).alias("checkout"),
+            F.date_sub("a", F.col("lead_time")).alias("booked"),
+        )
+    )
+    leads = F.explode(F.array(*[F.lit(int(t)) for t in days_before])).alias("days_before")
+    first = F.greatest(F.col("a"), F.date_add("booked", F.col("days_before")))
+    per_lead = stays.select("g", "checkout", "booked", "a", leads).select(
+        "days_before", "g", first.alias("arrival"), F.datediff("checkout", first).alias("n")
+    )
+    deltas = _occupancy_deltas(per_lead.where(F.col("n") > 0), start, end, ["days_before"])
+    calendar_days = F.explode(F.sequence(as_date_literal(start), as_date_literal(end))).alias("calendar_dt")
+    grid = bookings.sparkSession.range(1).select(leads).select("days_before", calendar_days)
+    joined = grid.join(
+        deltas, (grid["days_before"] == deltas["days_before"]) & (grid["calendar_dt"] == deltas["day"]), "left"
+    )
+    running = (
+        Window.partitionBy(grid["days_before"]).orderBy("calendar_dt")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return joined.select(
+        "calendar_dt", grid["days_before"].alias("days_before"),
+        F.sum(F.coalesce(F.col("dr"), F.lit(0))).over(running).cast("bigint").alias("rooms"),
+        F.sum(F.coalesce(F.col("dg"), F.lit(0))).over(running).cast("bigint").alias("guests"),
+    )
+
+
 def daily_arrival_load(bookings: DataFrame, capacity: int = 400) -> DataFrame:
     """Bookings per arrival (year, month, day), any status, as percent of capacity; latest first."""
     out = distinct_bookings(bookings).groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("total_guests"))

@@ -249,3 +249,31 @@ def test_ratio_keys_order_near_equal_shares_exactly(spark):
     df = spark.createDataFrame(rows, "id int, a long, b long")
     ordered = [r.id for r in df.orderBy(*[k.desc() for k in ratio_sort_keys("a", "b")]).collect()]
     assert ordered == [2, 1, 3]
+
+
+def test_rooms_on_the_books_match_brute_force(spark, small_dir):
+    from shopstay.sources.tables import Tables
+
+    start, end = D(2017, 1, 1), D(2018, 12, 31)
+    b = Tables(spark, small_dir).bookings
+    got = {(r.calendar_dt, r.days_before): (r.rooms, r.guests) for r in hotel.rooms_on_the_books(b).collect()}
+    assert len(got) == 730 * len(hotel.DAYS_BEFORE)
+    stays = (
+        hotel.distinct_bookings(b).where("status = 'Not_Canceled' AND lead_time IS NOT NULL")
+        .select(hotel.arrival_date().alias("a"), hotel.nights().alias("n"), hotel.guests().alias("g"), "lead_time")
+        .where("a IS NOT NULL AND n > 0").collect()
+    )
+    expected = {}
+    for a, n, g, lead in stays:
+        booked = a - dt.timedelta(days=lead)
+        for k in range(n):
+            day = a + dt.timedelta(days=k)
+            if start <= day <= end:
+                for t in hotel.DAYS_BEFORE:
+                    if booked <= day - dt.timedelta(days=t):
+                        rooms, guests = expected.get((day, t), (0, 0))
+                        expected[(day, t)] = (rooms + 1, guests + g)
+    for key, value in got.items():
+        assert value == expected.get(key, (0, 0)), key
+    # lead 0 is everything on the books by the night itself: the plain occupancy count
+    assert sum(v[0] for k, v in got.items() if k[1] == 0) >= sum(v[0] for k, v in got.items() if k[1] == 90)

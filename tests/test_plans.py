@@ -26,7 +26,7 @@ BATCH_JOBS = [
     "monthly_mean_nights_all", "top_cancellation_months", "top_months_not_canceled_share",
     "monthly_mean_lead_time", "monthly_mean_lead_time_canceled", "segment_revenue_pivot",
     "segment_rate_sum_canceled", "top_repeat_guests", "top_bookings_by_rate_share", "daily_occupancy",
-    "daily_arrival_load", "monthly_cancellation_rate", "cancellation_by_lead_band", "room_type_occupancy",
+    "daily_arrival_load", "rooms_on_the_books", "monthly_cancellation_rate", "cancellation_by_lead_band", "room_type_occupancy",
     "monthly_room_revenue", "impossible_arrival_dates", "booking_duplicates",
     "approx_median_lead_time_by_segment", "key_violations", "foreign_key_orphans", "normalized_places",
     "postcode_conflicts", "normalized_customers", "normalized_products", "normalized_transactions",
