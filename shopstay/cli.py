@@ -1,6 +1,7 @@
 """Run one shopstay job and write its result as Parquet.
 
-    spark-submit shopstay/cli.py monthly_revenue_by_industry s3://bucket/tables s3://bucket/out/revenue
+    spark-submit --conf spark.ui.enabled=false shopstay/cli.py monthly_revenue_by_industry \
+        s3://bucket/tables s3://bucket/out/revenue
 
 The session comes from ``spark-submit`` (master, memory, checkpoint folder); the
 result replaces whatever was at the output path.
