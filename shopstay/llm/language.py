@@ -20,6 +20,8 @@ from shopstay.llm import ragged
 
 DIMENSIONS = 1 << 12
 UNDETERMINED = "und"
+#: Texts whose dense vectors are held at once.
+_ROWS = 512
 _LETTERS = ragged.LETTER | (np.arange(256) >= 128)
 
 
@@ -81,14 +83,6 @@ class Centroids:
         return self.languages[best], score, score < self.least[best]
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of few rows as well as few bytes: each row takes a dense vector."""
-    for batch in batches:
-        for part in ragged.slices(batch):
-            for k in range(0, part.num_rows, 512):
-                yield part.slice(k, 512)
-
-
 def fit(labelled: DataFrame, per_language: int = 1_000, centroids: int = 4, slack: float = 0.3) -> Centroids:
     """Learn from the columns doc_id, text and lang.
 
@@ -102,7 +96,7 @@ def fit(labelled: DataFrame, per_language: int = 1_000, centroids: int = 4, slac
     texts = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(has_letter("text")).select("lang", "text")  # per_language ids a language
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _batches(batches):
+        for part in (part for batch in batches for part in ragged.slices(batch, rows=_ROWS)):
             packed = [np.minimum(row, 65535).astype(np.uint16).tobytes() for row in ngram_counts(part.column("text"))]
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(packed, pa.binary())], names=["lang", "counts"])
 
@@ -134,7 +128,7 @@ def identify(docs: DataFrame, model: Centroids) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)  # a few vectors per language
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _batches(batches):
+        for part in (part for batch in batches for part in ragged.slices(batch, rows=_ROWS)):
             languages, score, rejected = sent.value.nearest(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("known"), pa.array(languages, pa.string()), pa.array(score), pa.array(rejected)], names=["doc_id", "known", "lang_pred", "score", "rejected"])
 
@@ -157,3 +151,17 @@ def language_predictions(docs: DataFrame) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     model = fit(docs.where(~held_out).select("doc_id", "text", "lang"))
     return identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def keep_identified(docs: DataFrame, model: Centroids | None = None) -> DataFrame:
+    """The documents whose language is known, with all their columns; those rejected go.
+
+    Without a model one is learned from the documents' own lang column.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(model or fit(docs.select("doc_id", "text", "lang")))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in ragged.slices(batch, rows=_ROWS)):
+            yield part.filter(pa.array(~sent.value.nearest(part.column("text"))[2]))
+
+    return docs.where(has_letter("text")).mapInArrow(work, docs.schema)

@@ -166,3 +166,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 
     scored = known.mapInArrow(work, f"doc_id {known.schema['doc_id'].dataType.simpleString()}, score double")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The documents that score ``threshold`` or more, with all their columns; ``labels`` has doc_id and quality."""
+    path = fresh_folder(docs.sparkSession, "document-statistics")
+    document_statistics(docs).write.parquet(path)
+    known = docs.sparkSession.read.parquet(path)
+    model = fit(known.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in ragged.slices(batch):
+                yield part.filter(pa.array(model.score(statistics(part.column("text")).astype(float)) >= threshold))
+
+    return docs.mapInArrow(work, docs.schema)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstay.llm import byte_bpe, language, packing, quality_model, quality_rules, secrets, token_counts, toxicity
+from shopstay.llm import byte_bpe, language, near_duplicates, neighbours, packing, quality_model, quality_rules, secrets, token_counts, toxicity
 from shopstay.sources.tables import read_table
 
 
@@ -50,3 +50,13 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and tokens found in each document, by place."""
     return secrets.scan(read_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"))
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))

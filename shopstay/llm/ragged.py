@@ -45,12 +45,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows of about ``size`` bytes of text, a longer text alone."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES, rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of at most ``rows`` rows and about ``size`` bytes of text, a longer text alone."""
     _, offsets = text_bytes(batch.column(column))
     start = 0
     while start < batch.num_rows:
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1)
+        stop = min(stop, start + rows)
         yield batch.slice(start, stop - start)
         start = stop
 
