@@ -3,11 +3,10 @@
 Two documents link when the Jaccard similarity of their sets of five-word shingles
 reaches the threshold. The join is exact and follows PartEnum: the space of shingle
 hashes is cut into partitions, about as many as a set has elements, and a set's content
-in one partition is a signature. Similar sets differ in few partitions, so even the
-first few of their signatures, in an order that all sets share, have one in common.
-Sets of one size band use the same partitions; those just above a band's edge also use
-the partitions of the band below. Signatures made of very common shingles come last in
-the order, so shared passages do not make candidates of different documents.
+in one partition is a signature. Similar sets differ in few partitions. Of the leading
+signatures, in an order that all sets share, they therefore have several in common, and
+a set that shares fewer with all others together has no partner. Sets of one size band
+use the same partitions; those just above a band's edge also use those of the band below.
 
 Equal sets count as one. Sets that share a signature, directly or through others, form
 a block. Only the sets of blocks are read again and compared; large blocks are compared
@@ -31,11 +30,11 @@ from shopstay.sources.scratch import fresh_folder
 SHINGLE = 5
 #: Smaller sets are not partitioned: each shingle is a signature.
 _SINGLE = 64
-#: Shingles in more than this share of the documents are common. At most (mean set size / share) are.
-COMMON_SHARE = 0.001
-_COUNTED = 4_000_000
+#: Leading signatures that similar sets share, by element of the smaller set, besides one.
+SHARED = 0.05
+_HELD_ENTRIES = 2_000_000
 _BUCKET_ENTRIES = 1_000_000
-_TILE = 2_000
+_TILE = 5_000
 _CELLS = 1 << 9
 
 
@@ -73,11 +72,12 @@ def set_numbers(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return ragged.mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _band_signatures(hashes: np.ndarray, sizes: np.ndarray, band: np.ndarray, common: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _band_signatures(hashes: np.ndarray, sizes: np.ndarray, band: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The leading signatures of sets under the partitions of ``band``, and the set of each.
 
-    A set differs from a similar one in at most s * (1 - t) / t of its partitions: as many
-    signatures and one more are needed.
+    A set of s elements differs from a similar one in at most s * (1 - t) / t partitions,
+    so that many signatures are sent besides those that must be shared. Partitions with
+    more elements lead: few sets agree on them by chance or for a passage in common.
     """
     row = np.repeat(np.arange(len(sizes)), sizes)
     bits = np.where(band < _SINGLE, 64, np.log2(np.maximum(band, 1)).astype(np.int64))[row].astype(np.uint64)
@@ -85,32 +85,29 @@ def _band_signatures(hashes: np.ndarray, sizes: np.ndarray, band: np.ndarray, co
     begin = np.ones(len(hashes), dtype=bool)
     begin[1:] = (part[1:] != part[:-1]) | (row[1:] != row[:-1])
     begins = np.flatnonzero(begin)
+    elements = np.diff(np.append(begins, len(hashes)))
     content = ragged.mix(np.add.reduceat(ragged.mix(hashes + np.uint64(1)), begins) + band[row[begins]].astype(np.uint64))
-    at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
-    is_common = common[at] == hashes if len(common) else np.zeros(len(hashes), dtype=bool)
-    last = np.logical_and.reduceat(is_common, begins)
     owner = row[begins]
-    order = np.argsort((content >> np.uint64(1)) | (last.astype(np.uint64) << np.uint64(63)))
+    order = np.argsort((content >> np.uint64(6)) | ((63 - np.minimum(elements, 63)).astype(np.uint64) << np.uint64(58)))
     order = order[np.argsort(owner[order].astype(np.uint16), kind="stable")]
     counts = np.bincount(owner, minlength=len(sizes))
     place = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-    needed = np.floor(sizes * (1 - threshold) / threshold + 1e-9) + 1
+    needed = np.floor(sizes * (1 - threshold) / threshold + 1e-9) + np.floor(SHARED * sizes) + 1
     chosen = order[place < needed[owner[order]]]
     return content[chosen], owner[chosen]
 
 
-def signatures(hashes: np.ndarray, sizes: np.ndarray, common: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of sets, and the set of each: similar sets share at least one."""
+def signatures(hashes: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of non-empty sets, and the set of each."""
     band = np.where(sizes < _SINGLE, 1, 2 ** np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64))
     edge = np.flatnonzero((band > 1) & (sizes * threshold < band))
-    begins = np.cumsum(sizes) - sizes
-    filled = np.flatnonzero(sizes)
-    own, own_set = _band_signatures(hashes, sizes[filled], band[filled], common, threshold) if len(filled) else (hashes, filled)
+    own = _band_signatures(hashes, sizes, band, threshold) if len(sizes) else (hashes, sizes)
     if not len(edge):
-        return own, filled[own_set] if len(filled) else filled
+        return own
     lower = np.where(band[edge] // 2 < _SINGLE, 1, band[edge] // 2)
-    below, below_set = _band_signatures(ragged.take(hashes, begins[edge], sizes[edge]), sizes[edge], lower, common, threshold)
-    return np.concatenate((own, below)), np.concatenate((filled[own_set], edge[below_set]))
+    begins = np.cumsum(sizes) - sizes
+    below, below_set = _band_signatures(ragged.take(hashes, begins[edge], sizes[edge]), sizes[edge], lower, threshold)
+    return np.concatenate((own[0], below)), np.concatenate((own[1], edge[below_set]))
 
 
 def components(hashes: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
@@ -150,47 +147,22 @@ def components(hashes: np.ndarray, sizes: np.ndarray, threshold: float) -> np.nd
     return label
 
 
-def _describe(texts: DataFrame, path: str) -> tuple[DataFrame, np.ndarray, int]:
-    """Write every document's set size and set number; also returns the common shingles and the number of all shingles."""
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+def _describe(texts: DataFrame) -> DataFrame:
+    """Every document's set size (n) and set number, which is null for an empty set."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        documents = 0
-
-        def counted() -> pa.RecordBatch:
-            values, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times >= max(4, documents * COMMON_SHARE)
-            return pa.RecordBatch.from_arrays([pa.nulls(often.sum(), ids), pa.array(times[often], pa.int64()), pa.array(values[often].view(np.int64)), pa.array(np.ones(often.sum(), dtype=bool))], names=names)
-
-        names = ["doc_id", "n", "number", "shingle"]
         for batch in batches:
-            ids = batch.column("doc_id").type
             for part in ragged.slices(batch):
                 hashes, sizes = shingle_sets(part.column("text"))
                 numbers = pa.array(set_numbers(hashes, sizes), mask=sizes == 0)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), numbers, pa.array(np.zeros(len(sizes), dtype=bool))], names=names)
-                held.append(hashes)
-                documents += len(sizes)
-                if sum(map(len, held)) > _COUNTED:
-                    yield counted()
-                    held, documents = [], 0
-        if held:
-            yield counted()
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), numbers], names=["doc_id", "n", "number"])
 
-    texts.mapInArrow(work, f"doc_id {id_type}, n long, number long, shingle boolean").write.partitionBy("shingle").parquet(path)
-    written = texts.sparkSession.read.schema(f"doc_id {id_type}, n long, number long, shingle boolean").parquet(path)
-    documents = written.where("NOT shingle").drop("shingle")
-    total = documents.agg(F.count("*").alias("rows"), F.sum("n").alias("shingles")).first()
-    often = written.where("shingle").groupBy("number").agg(F.sum("n").alias("n")).where(F.col("n") >= total["rows"] * COMMON_SHARE)
-    common = np.sort(often.select("number").toPandas()["number"].to_numpy(np.int64).view(np.uint64))
-    return documents, common, total["shingles"] or 0
+    return texts.mapInArrow(work, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n long, number long")
 
 
-def _candidates(texts: DataFrame, common: np.ndarray, shingles: int, threshold: float) -> DataFrame:
-    """Pairs (a, b) of set numbers that join all sets with a signature in common."""
+def _shared_signatures(texts: DataFrame, shingles: int, threshold: float) -> DataFrame:
+    """signature and number of every set that has a signature in common with another set."""
     buckets = max(1, shingles // (3 * _BUCKET_ENTRIES))
-    sent = texts.sparkSession.sparkContext.broadcast(common)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -210,26 +182,44 @@ def _candidates(texts: DataFrame, common: np.ndarray, shingles: int, threshold:
                 hashes, sizes = shingle_sets(part.column("text"))
                 numbers = set_numbers(hashes, sizes)
                 new = np.array([size > 0 and number not in seen and not seen.add(number) for size, number in zip(sizes.tolist(), numbers.tolist())], dtype=bool)
-                found, owner = signatures(hashes[np.repeat(new, sizes)], sizes[new], sent.value, threshold)
+                found, owner = signatures(hashes[np.repeat(new, sizes)], sizes[new], threshold)
                 held.append((found, numbers[new][owner]))
-                if sum(len(one) for one, _ in held) > _COUNTED:
+                if sum(len(one) for one, _ in held) > _HELD_ENTRIES:
                     yield dealt()
                     held = []
         if held:
             yield dealt()
 
-    def pair(table: pa.Table) -> pa.Table:
-        found = np.frombuffer(b"".join(table.column("signatures").to_pylist()), dtype=np.uint64)
+    def shared(table: pa.Table) -> pa.Table:
+        found = np.frombuffer(b"".join(table.column("signatures").to_pylist()), dtype=np.int64)
         numbers = np.frombuffer(b"".join(table.column("numbers").to_pylist()), dtype=np.int64)
-        order = np.lexsort((numbers, found))
+        order = np.argsort(found)
         found, numbers = found[order], numbers[order]
-        begin = np.ones(len(found), dtype=bool)
-        begin[1:] = found[1:] != found[:-1]
-        first = numbers[np.flatnonzero(begin)[np.cumsum(begin) - 1]]
-        pairs = np.unique(np.column_stack((first, numbers))[first != numbers], axis=0)
-        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+        same = np.concatenate(([False], found[1:] == found[:-1], [False]))
+        order = np.flatnonzero(same[1:] | same[:-1])
+        order = order[np.lexsort((numbers[order], found[order]))]
+        found, numbers = found[order], numbers[order]
+        # the same set may come from several tasks
+        new = np.ones(len(found), dtype=bool)
+        new[1:] = (found[1:] != found[:-1]) | (numbers[1:] != numbers[:-1])
+        found, numbers = found[new], numbers[new]
+        same = np.concatenate(([False], found[1:] == found[:-1], [False]))[: len(found) + 1]
+        several = same[1:] | same[:-1]
+        return pa.table({"signature": pa.array(found[several]), "number": pa.array(numbers[several])})
+
+    return texts.mapInArrow(emit, "bucket long, signatures binary, numbers binary").groupBy("bucket").applyInArrow(shared, "signature long, number long")
+
 
-    return texts.mapInArrow(emit, "bucket long, signatures binary, numbers binary").groupBy("bucket").applyInArrow(pair, "a long, b long")
+def _candidates(shared: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of set numbers that join all sets with a signature in common, but for sets that share too few."""
+    needed = F.floor(SHARED * F.ceil(threshold * F.col("n"))) + 1
+    sizes = documents.where("number IS NOT NULL").groupBy("number").agg(F.first("n").alias("n"))
+    counted = shared.groupBy("number").agg(F.count("*").alias("shares")).join(sizes, "number").where(F.col("shares") >= needed)
+    kept = shared.join(counted.select("number"), "number")
+    first = kept.groupBy("signature").agg(F.min("number").alias("a"))
+    key = F.xxhash64("signature").alias("key")
+    pairs = kept.select("*", key).join(first.select("*", key), ["signature", "key"])
+    return pairs.where("a <> number").select("a", F.col("number").alias("b")).distinct()
 
 
 def _links(texts: DataFrame, documents: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
@@ -282,13 +272,18 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     spark = docs.sparkSession
     folder = fresh_folder(spark, "near-duplicates")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    documents, common, shingles = _describe(texts, f"{folder}/documents")
-    _candidates(texts, common, shingles, threshold).write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    documents = written(_describe(texts), "documents")
+    shingles = documents.agg(F.sum("n")).first()[0] or 0
+    shared = written(_shared_signatures(texts, shingles, threshold), "shared")
+    candidates = written(_candidates(shared, documents, threshold), "candidates")
     nodes = candidates.select(F.col("a").alias("number")).union(candidates.select("b"))
     blocks = connected_components(nodes, candidates, "number")
-    _links(texts, documents, blocks, threshold).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    links = written(_links(texts, documents, blocks, threshold), "links")
     linked = links.select(F.col("a").alias("number")).union(links.select("b"))
     groups = connected_components(linked, links, "number")
 
