@@ -36,8 +36,10 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, relation: str
 def diff_results(a: DataFrame, b: DataFrame, names: Sequence[str] = ("a", "b")) -> DataFrame:
     """Rows present more often in one result than in the other, tagged with the side in excess.
 
-    Multiset difference both ways (``exceptAll``); an empty result means the two agree.
+    Each row counts once for ``a`` and minus once for ``b``; a row whose counts do not
+    cancel is returned as often as one side has it more. No row means the two agree.
     """
-    left = a.exceptAll(b.select(*a.columns)).select(F.lit(names[0]).alias("side"), *a.columns)
-    right = b.select(*a.columns).exceptAll(a).select(F.lit(names[1]).alias("side"), *a.columns)
-    return left.unionByName(right)
+    signed = a.withColumn("_n", F.lit(1)).unionByName(b.select(*a.columns).withColumn("_n", F.lit(-1)))
+    excess = signed.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    side = F.when(F.col("_n") > 0, names[0]).otherwise(names[1]).alias("side")
+    return excess.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_n")))).select(side, *a.columns)

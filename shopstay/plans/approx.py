@@ -19,8 +19,7 @@ from shopstay.plans.retail_base import MONEY, approved, distinct_lines, distinct
 def approx_monthly_unique_buyers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers with approved orders per (year, month); relative error about ``rsd``."""
     return (
-        distinct_orders(orders)
-        .where(approved())
+        orders.where(approved())  # repeated rows do not change a distinct count
         .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
         .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_buyers"))
     )

@@ -52,6 +52,8 @@ def stored_merge(spark: SparkSession, base: DataFrame, changes: DataFrame, key:
 def shopper_upsert(spark: SparkSession, shoppers: DataFrame, feed: DataFrame, dest: str, as_of=None) -> DataFrame:
     """Customers after merging the valid customer lines up to ``as_of`` (all when None), stored as
     that run date's snapshot of the customer table; with ``as_of`` the rows carry it."""
+    if as_of is not None:
+        feed = feed.where(F.col("run_date") <= F.lit(as_of).cast("date"))
     loading.load_feed(feed, f"{dest}/load", sources=["customer"])
     changes = loading.read_snapshot(spark, f"{dest}/load", "customer")
     return stored_merge(spark, shoppers, changes, "customer_id", f"{dest}/customer_state", as_of,
@@ -82,5 +84,5 @@ def order_line_upsert(spark: SparkSession, lines: DataFrame, feed: DataFrame, de
 def booking_upsert(spark: SparkSession, bookings: DataFrame, feed: DataFrame, dest: str) -> DataFrame:
     """Bookings after the hotel files' rows replace every row of their id (later cancellations win)."""
     loading.load_hotel_feed(feed, f"{dest}/load")
-    changes = spark.read.parquet(f"{dest}/load/hotels").where(F.col("id").isNotNull())
+    changes = loading.read_hotel_snapshot(feed, f"{dest}/load").where(F.col("id").isNotNull())
     return stored_merge(spark, bookings.dropDuplicates(), changes, "id", f"{dest}/bookings_state").distinct()

@@ -1,9 +1,11 @@
 """The daily load: conform each run date's feed files and keep typed snapshots.
 
-``load_run_date`` writes one run date's valid lines of each retail source as that
-date's partition of the source's snapshot table (``<dest>/<source>/run_date=...``),
-replacing only that date. Rejected lines are written beside them with a reason.
-The dated partitions are the change log of each table. A table's state after run
+``load_run_date`` writes one run date's valid lines of each retail source to the
+source's snapshot table, in a partition of its own load (``<dest>/<source>/load=.../
+run_date=...``), and rejected lines beside them with a reason. Its last step records the
+load as the current one of its run dates. Readers take current loads only, so a load
+replaces its dates as a whole, also where it has no rows, and one that stops half way
+changes nothing. The dated partitions are the change log of each table. A table's state after run
 date D is its base merged, key by key, with the latest change up to D, and can be
 stored as the ``as_of=D`` partition of the table's snapshots. Loading or merging a
 date again rewrites only that date, so every step is safe to rerun.
@@ -12,11 +14,14 @@ date again rewrites only that date, so every step is safe to rerun.
 from __future__ import annotations
 
 import datetime as _dt
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstay.sources import feed as fd
 
@@ -40,42 +45,97 @@ def _write_dated(df: DataFrame, path: str, partition: str, order: Sequence[str]
     )
 
 
+LOADS_SCHEMA = "run_date date, source string, load string"
+
+
+def _append_load(df: DataFrame, dest: str, source: str, load: str, order: Sequence[str]) -> None:
+    """Write the rows of one load; a date's rows are spread over a bounded number of tasks and files."""
+    spread = df.repartition(F.col("run_date"), F.pmod(F.xxhash64(*order), F.lit(16)))
+    spread.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load", "run_date").parquet(f"{dest}/{source}")
+
+
+def _record_load(spark: SparkSession, dest: str, load: str, run_dates: Sequence, sources: Sequence[str]) -> None:
+    """Make ``load`` the current one of these run dates and sources."""
+    rows = [(d, source, load) for d in run_dates for source in sources]
+    spark.createDataFrame(rows, LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{dest}/_loads")
+
+
+def _read_current(spark: SparkSession, dest: str, source: str, schema: T.StructType) -> DataFrame:
+    """The rows of each run date's current load; the declared schema keeps an empty source readable."""
+    current = (
+        spark.read.schema(LOADS_SCHEMA).parquet(f"{dest}/_loads").where(F.col("source") == source)
+        .groupBy("run_date").agg(F.max("load").alias("load"))
+    )
+    stored = T.StructType([f for f in schema.fields if f.name != "load"]).add("load", "string")
+    columns = [f.name for f in schema.fields if f.name != "load"]
+    return spark.read.schema(stored).parquet(f"{dest}/{source}").join(current, ["load", "run_date"]).select(*columns)
+
+
+def _new_load() -> str:
+    """An id that sorts after those of earlier loads."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _of_dates(feed: DataFrame, run_dates: Sequence | None) -> tuple[DataFrame, list]:
+    """The feed's lines of these run dates (all when None), and the dates: one value per delivery day."""
+    if run_dates is None:
+        return feed, [r[0] for r in feed.select("run_date").distinct().collect()]
+    dates = [_as_date(d) for d in run_dates]
+    return feed.where(F.col("run_date").isin(*dates)), dates
+
+
 def load_feed(feed: DataFrame, dest: str, run_dates: Sequence | None = None,
               sources: Sequence[str] | None = None) -> None:
     """Conform and write the retail files of ``run_dates`` (all dates when None).
 
-    Each run date's partition of each source is replaced as a whole, so loading a
-    date again leaves one copy of it and no other date changes. The feed is parsed
-    once and kept for the writes of the sources and of the rejects. ``sources``
-    limits the load to some sources (the rejects are then not rewritten).
+    The rows, rejects and audit of each run date are replaced as a whole and no other
+    date changes. The feed is parsed once and kept for the writes of the sources and of
+    the rejects. ``sources`` limits the load to some sources (rejects and audit then stay).
     """
-    if run_dates is not None:
-        feed = feed.where(F.col("run_date").isin(*[_as_date(d) for d in run_dates]))
+    spark, load = feed.sparkSession, _new_load()
+    feed, dates = _of_dates(feed, run_dates)
     chosen = list(sources) if sources is not None else list(fd.RETAIL_SOURCES)
     parsed = fd.parsed_lines(feed, chosen).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for source in chosen:
-            _write_dated(fd.valid_rows(parsed, source, parsed=True), f"{dest}/{source}", "run_date",
-                         ("file_name", "line_no"))
+            _append_load(fd.valid_rows(parsed, source, parsed=True), dest, source, load, ("file_name", "line_no"))
         if sources is None:
-            _write_dated(fd.rejects(parsed, parsed=True), f"{dest}/_rejects", "run_date", ("file_name", "line_no"))
-            _write_dated(load_audit(feed, parsed=parsed), f"{dest}/_audit", "run_date", ("file_name",))
+            _append_load(fd.rejects(parsed, parsed=True), dest, "_rejects", load, ("file_name", "line_no"))
+            _append_load(load_audit(feed, parsed=parsed), dest, "_audit", load, ("file_name",))
+            chosen += ["_rejects", "_audit"]
+        _record_load(spark, dest, load, dates, chosen)
     finally:
         parsed.unpersist()
 
 
+AUDIT_SCHEMA = (
+    "file_name string, run_date date, source string, data_lines bigint, loaded bigint, rejected bigint, "
+    "received_at timestamp_ntz, copies bigint"
+)
+
+
 def read_audit(spark: SparkSession, dest: str) -> DataFrame:
-    """The per-file audit recorded by the loads under ``dest``."""
-    return spark.read.parquet(f"{dest}/_audit").select(
-        "file_name", "run_date", "source", "data_lines", "loaded", "rejected", "received_at", "copies"
-    )
+    """The per-file audit recorded by the current loads under ``dest``."""
+    return _read_current(spark, dest, "_audit", T.StructType.fromDDL(AUDIT_SCHEMA))
+
+
+def read_rejects(spark: SparkSession, dest: str) -> DataFrame:
+    """The lines that the current loads under ``dest`` rejected, with the reason."""
+    lines = spark.createDataFrame([], "file_name string, line_no int, run_date date, received_at timestamp_ntz, line string")
+    return _read_current(spark, dest, "_rejects", fd.rejects(lines).schema)
 
 
 def load_hotel_feed(feed: DataFrame, dest: str, run_dates: Sequence | None = None) -> None:
     """Write the typed rows of the hotel files as dated partitions of ``<dest>/hotels``."""
-    if run_dates is not None:
-        feed = feed.where(F.col("run_date").isin(*[_as_date(d) for d in run_dates]))
-    _write_dated(fd.booking_file_rows(feed), f"{dest}/hotels", "run_date", ("file_name", "line_no"))
+    load = _new_load()
+    feed, dates = _of_dates(feed, run_dates)
+    _append_load(fd.booking_file_rows(feed), dest, "hotels", load, ("file_name", "line_no"))
+    _record_load(feed.sparkSession, dest, load, dates, ["hotels"])
+
+
+def read_hotel_snapshot(feed: DataFrame, dest: str) -> DataFrame:
+    """The hotel rows of the current loads under ``dest``, typed as those of ``feed``."""
+    return _read_current(feed.sparkSession, dest, "hotels", fd.booking_file_rows(feed).schema)
 
 
 def load_run_date(feed: DataFrame, dest: str, run_date) -> None:
@@ -84,8 +144,8 @@ def load_run_date(feed: DataFrame, dest: str, run_date) -> None:
 
 
 def read_snapshot(spark: SparkSession, dest: str, source: str) -> DataFrame:
-    """The typed snapshot of one source; the declared schema keeps an empty source readable."""
-    return spark.read.schema(fd.snapshot_schema(source)).parquet(f"{dest}/{source}")
+    """The typed snapshot of one source, as last loaded for each run date."""
+    return _read_current(spark, dest, source, fd.snapshot_schema(source))
 
 
 def loaded_lines(spark: SparkSession, dest: str) -> DataFrame:

@@ -592,11 +592,12 @@ def second_purchase_line(shoppers: DataFrame, orders: DataFrame, lines: DataFram
 
 
 def second_purchase_order(shoppers: DataFrame, orders: DataFrame, lines: DataFrame, n: int = 2) -> DataFrame:
-    """Each shopper's n-th order having lines, by date (null last) then order_id, with its amount."""
+    """Each shopper's n-th order having lines, by date (null last) then order_id, with its amount.
+
+    An order delivered under several dates ranks once, by the earliest.
+    """
     per_order = (
-        distinct_orders(orders)
-        .select("order_id", "customer_id", "order_date")
-        .dropDuplicates()
+        orders.groupBy("order_id", "customer_id").agg(F.min("order_date").alias("order_date"))
         .join(order_line_totals(lines).select("order_id", "revenue"), "order_id")
     )
     picked = nth_per_group(per_order, ["customer_id"], [F.col("order_date").asc_nulls_last(), F.col("order_id").asc()], n)

@@ -28,12 +28,16 @@ LATE_AFTER_DAYS = 2
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the table file ``<folder>/<name>.parquet`` (for a landing folder use :func:`landing_stream`)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the table ``<folder>/<name>.parquet``, a file or a folder of part files.
+
+    The last letter is written as a pattern because a stream accepts a single file only
+    as the match of one. For a landing folder use :func:`landing_stream`.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path[:-1]}[t]")
 
 
 def landing_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = 1000) -> DataFrame:

@@ -277,3 +277,11 @@ def test_rooms_on_the_books_match_brute_force(spark, small_dir):
         assert value == expected.get(key, (0, 0)), key
     # lead 0 is everything on the books by the night itself: the plain occupancy count
     assert sum(v[0] for k, v in got.items() if k[1] == 0) >= sum(v[0] for k, v in got.items() if k[1] == 90)
+
+
+def test_an_order_under_two_dates_is_not_its_own_successor(spark):
+    shoppers = frame(spark, "shoppers", [shopper(1)])
+    orders = frame(spark, "shop_orders", [order(1, 1, D(2018, 1, 1)), order(1, 1, D(2018, 1, 2)), order(2, 1, D(2018, 1, 3))])
+    lines = frame(spark, "order_lines", [line(1, 1, 1, 1, 2), line(2, 2, 1, 3, 2)])
+    got = retail.second_purchase_order(shoppers, orders, lines).collect()
+    assert [(r.order_id, r.order_date) for r in got] == [(2, D(2018, 1, 3))]

@@ -12,6 +12,7 @@ import datetime as dt
 import decimal
 import os
 import re
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -332,3 +333,53 @@ def test_hand_made_load_is_rerunnable(spark, hand_feed):
     by_id = {r.customer_id: r for r in state.collect()}
     assert by_id[1].address == "new" and by_id[1].property_valuation == decimal.Decimal("2.000")
     assert set(by_id) == {1, 6}
+
+
+FEED_DDL = "file_name string, line_no int, run_date date, received_at timestamp_ntz, line string"
+
+
+def _copy(day, hour, *lines):
+    """A customer file made up for the test: a header and these lines, received at this hour."""
+    header = "customer_id,first_name,last_name,gender,DOB,job_title,job_industry_category,wealth_segment,deceased_indicator,owns_car,address,postcode,state,country,property_valuation"
+    when = dt.datetime(2019, 1, day, hour)
+    return [(f"customer/2019010{day}/S1.csv", k + 1, dt.date(2019, 1, day), when, line) for k, line in enumerate([header, *lines])]
+
+
+def test_a_reload_replaces_rows_and_rejects_of_its_date(spark, tmp_path):
+    good, bad = "7,Ann,Lee,F,1990-01-01,,,,N,Yes,1 Road,2000,NSW,Australia,5", "x7,Ann,Lee,F,1990-01-01,,,,N,Yes,1 Road,2000,NSW,Australia,5"
+    dest = str(tmp_path / "load")
+
+    def load(rows):
+        loading.load_feed(spark.createDataFrame(rows, FEED_DDL), dest)
+        return [sorted((r.run_date.day, r.line_no) for r in f(spark, dest).collect()) for f in (loading.loaded_lines, loading.read_rejects)]
+
+    assert load(_copy(1, 5, good, bad) + _copy(2, 5, good)) == [[(1, 2), (2, 2)], [(1, 3)]]
+    assert load(_copy(1, 5, good, bad) + _copy(1, 6, good, good)) == [[(1, 2), (1, 3), (2, 2)], []]
+    assert load(_copy(1, 7, bad)) == [[(2, 2)], [(1, 2)]]
+
+
+def test_a_load_that_stops_half_way_changes_nothing(spark, tmp_path, monkeypatch):
+    good = "7,Ann,Lee,F,1990-01-01,,,,N,Yes,1 Road,2000,NSW,Australia,5"
+    dest = str(tmp_path / "load")
+    loading.load_feed(spark.createDataFrame(_copy(1, 5, good), FEED_DDL), dest)
+    write = loading._append_load
+
+    def stop(df, dest, source, *rest):
+        if source == "orders":
+            raise RuntimeError("stopped")
+        write(df, dest, source, *rest)
+
+    monkeypatch.setattr(loading, "_append_load", stop)
+    with pytest.raises(RuntimeError):
+        loading.load_feed(spark.createDataFrame(_copy(1, 6, good, good), FEED_DDL), dest)
+    assert loading.loaded_lines(spark, dest).count() == 1
+
+
+def test_merges_and_audit_accept_a_feed_without_their_source(spark, small_dir, tmp_path):
+    feed = spark.read.parquet(f"{small_dir}/feed_lines.parquet")
+    for kind, job in (("hotels", jobs.booking_upsert), ("", jobs.daily_load_audit)):
+        folder = tmp_path / f"without-{kind}"
+        feed.where(f"file_name {'NOT ' if kind else ''}LIKE 'hotels/%'").write.parquet(str(folder / "feed_lines.parquet"))
+        shutil.copy(f"{small_dir}/bookings.parquet", folder / "bookings.parquet")
+        got = job(spark, str(folder)).count()
+        assert got == (spark.read.parquet(f"{small_dir}/bookings.parquet").distinct().count() if kind else 0)

@@ -98,3 +98,11 @@ def test_feed_ingest_restart_equals_daily_load(spark, small_dir):
 def test_table_stream_reads_the_table_file(spark, small_dir):
     rows = jobs.streaming_late_orders(spark, small_dir)
     assert_same_rows(rows, small_dir, refsql.reference_sql("streaming_late_orders"), min_rows=1)
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    for name in ("shop_orders", "bookings", "order_lines", "feed_lines"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.streaming_late_orders, jobs.streaming_arrivals_per_day, jobs.streaming_daily_revenue, jobs.feed_stream_ingest):
+        one_file = sorted(map(str, job(spark, small_dir).collect()))
+        assert one_file and sorted(map(str, job(spark, str(tmp_path)).collect())) == one_file
