@@ -74,7 +74,7 @@ def row_counts(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _table(base: int, size: int) -> np.ndarray:
-    if len(_powers.get(base, ())) < size:
+    if base not in _powers or len(_powers[base]) < size:
         powers = np.full(max(size, SLICE_BYTES + 1), base, dtype=np.uint64)
         powers[0] = 1
         _powers[base] = np.multiply.accumulate(powers)
