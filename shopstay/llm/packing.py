@@ -2,9 +2,9 @@
 
 Documents are tokenised and cut into pieces no longer than a sequence. Each
 partition packs its own pieces, longest first, each into the fullest sequence that
-still has room. Sequences that are nearly full are final. The others move on as
-single items to fewer partitions, where they are packed again, until one small
-partition is left: no task ever sees all pieces.
+still has room. Sequences that are nearly full are final. The others move on to fewer
+partitions as two items each, the longest part and the rest, and are packed again,
+until one small partition is left: no task ever sees all pieces.
 """
 
 from __future__ import annotations
@@ -166,7 +166,7 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _pack_round(items: DataFrame, level: int, capacity: int, slack: int) -> DataFrame:
+def _pack_round(items: DataFrame, level: int, capacity: int, slack: int, last: bool) -> DataFrame:
     """Pack the items of each partition; an item is a list of pieces (``members``) with their total ``length``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +176,11 @@ def _pack_round(items: DataFrame, level: int, capacity: int, slack: int) -> Data
         table = pa.Table.from_batches(held).combine_chunks()
         # a fixed order of items, so that a task that runs again packs them alike
         table = table.take(pa.compute.sort_indices(table, [("length", "descending"), ("item", "ascending")]))
-        bins = best_fit(table.column("length").to_pylist(), capacity)
+        lengths = table.column("length").to_pylist()
+        bins = best_fit(lengths, capacity)
+        if not last:
+            full = [sum(lengths[k] for k in one) >= capacity - slack for one in bins]
+            bins = [part for one, done in zip(bins, full) for part in ([one] if done else [one[:1], one[1:]]) if part]
         members = table.column("members").combine_chunks()
         members = members.chunk(0) if isinstance(members, pa.ChunkedArray) else members
         counts = members.value_lengths().to_numpy(zero_copy_only=False)
@@ -212,7 +216,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, end_id: i
     partitions, level, done = None, 0, []
     while True:
         path = f"{folder}/round={level}"
-        _pack_round(items, level, capacity, slack).write.partitionBy("full").parquet(path)
+        _pack_round(items, level, capacity, slack, partitions == 1).write.partitionBy("full").parquet(path)
         packed = spark.read.schema("item long, length long, members " + items.schema["members"].dataType.simpleString() + ", full boolean").parquet(path)
         if partitions == 1:
             done.append(packed)

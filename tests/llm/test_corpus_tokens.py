@@ -71,8 +71,9 @@ def test_packing_places_every_token_once(docs, texts):
         assert ends[-1] <= 4096
 
 
-def test_packing_leaves_hardly_any_room(spark, mid_dir):
-    rows = packing.pack_documents(spark.read.parquet(f"{mid_dir}/documents.parquet").repartition(20))
+def test_packing_leaves_hardly_any_room(spark, large_dir):
+    """With some hundred documents in each partition."""
+    rows = packing.pack_documents(spark.read.parquet(f"{large_dir}/documents.parquet").repartition(20))
     total = rows.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
     assert total[1] <= 1.01 * total[0] / 4096 + 1
 
