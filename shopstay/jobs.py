@@ -60,6 +60,11 @@ def top_online_buyers_by_orders(spark: SparkSession, folder: str) -> DataFrame:
     return retail.top_online_buyers(t.shoppers, t.shop_orders, t.order_lines, t.products, measure="orders")
 
 
+def top_online_buyers_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return retail.top_online_buyers(t.shoppers, t.shop_orders, t.order_lines, t.products, measure="units")
+
+
 def lapsed_customers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return retail.lapsed_customers(t.shoppers, t.shop_orders)

@@ -32,7 +32,10 @@ def link_edges(shoppers: DataFrame) -> DataFrame:
         present = shoppers.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in needed]))
         keyed = present.select("customer_id", F.struct(*key_cols).alias("k"))
         centre = keyed.groupBy("k").agg(F.min("customer_id").alias("centre"))
-        parts.append(keyed.join(centre, "k").select(F.col("customer_id").alias("a"), F.col("centre").alias("b")))
+        # with a hash beside the key both sides are shuffled anew, and Spark splits the partition of a common address
+        digest = F.xxhash64("k").alias("digest")
+        linked = keyed.select("*", digest).join(centre.select("*", digest), ["k", "digest"])
+        parts.append(linked.select(F.col("customer_id").alias("a"), F.col("centre").alias("b")))
     return parts[0].unionByName(parts[1])
 
 

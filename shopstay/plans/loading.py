@@ -7,8 +7,8 @@ load as the current one of its run dates. Readers take current loads only, so a
 replaces its dates as a whole, also where it has no rows, and one that stops half way
 changes nothing. The dated partitions are the change log of each table. A table's state after run
 date D is its base merged, key by key, with the latest change up to D, and can be
-stored as the ``as_of=D`` partition of the table's snapshots. Loading or merging a
-date again rewrites only that date, so every step is safe to rerun.
+stored as the snapshot of D in the same way. Loading or merging a date again replaces
+only that date and deletes no files, so every step is safe to rerun.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,23 +29,6 @@ from shopstay.sources import feed as fd
 LOAD_COLUMNS = ["run_date", "source", "file_name", "line_no", "record_key"]
 
 
-def _write_dated(df: DataFrame, path: str, partition: str, order: Sequence[str] = ()) -> None:
-    """Replace the ``partition`` values present in ``df`` under ``path``, leaving the rest.
-
-    Rows are range-partitioned on (partition, order...) first, so each task writes
-    one or two partition folders: files stay about one per task instead of one
-    per task and date, and a large date is still split over many tasks.
-    """
-    if order:
-        df = df.repartitionByRange(partition, *order)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
 LOADS_SCHEMA = "run_date date, source string, load string"
 
 
@@ -222,10 +206,24 @@ def state_as_of(base: DataFrame, changes: DataFrame, key: str, as_of=None) -> Da
 
 
 def store_state(spark: SparkSession, state: DataFrame, dest: str, as_of) -> DataFrame:
-    """Write ``state`` as the ``as_of`` snapshot under ``dest`` (replacing only that date) and read it back."""
-    d = _as_date(as_of)
-    _write_dated(state.withColumn("as_of", F.lit(d)), dest, "as_of")
-    return read_as_of(spark, dest, d)
+    """Write ``state`` as the snapshot of ``as_of`` under ``dest``, in place of an earlier one, and read it back."""
+    d, load = _as_date(as_of), _new_load()
+    dated = state.withColumns({"load": F.lit(load), "as_of": F.lit(d)})
+    dated.write.mode("append").partitionBy("load", "as_of").parquet(f"{dest}/state")
+    _record_load(spark, dest, load, [d], ["state"])
+    return read_as_of(spark, dest, d, state.schema)
+
+
+def stored_dates(spark: SparkSession, dest: str) -> dict[_dt.date, str]:
+    """The dates with a snapshot under ``dest`` and the current load of each: one row per delivery day."""
+    try:
+        loads = spark.read.schema(LOADS_SCHEMA).parquet(f"{dest}/_loads")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    current = loads.where("source = 'state'").groupBy("run_date").agg(F.max("load").alias("load"))
+    return {row.run_date: row.load for row in current.collect()}
 
 
 def latest_run_date(changes: DataFrame):
@@ -233,10 +231,16 @@ def latest_run_date(changes: DataFrame):
     return changes.agg(F.max("run_date")).first()[0]
 
 
-def read_as_of(spark: SparkSession, dest: str, as_of) -> DataFrame:
-    """A stored snapshot: the table as it stood after run date ``as_of``."""
-    d = _as_date(as_of)
-    return spark.read.parquet(dest).where(F.col("as_of") == F.lit(d))
+def read_as_of(spark: SparkSession, dest: str, as_of, schema: T.StructType | None = None) -> DataFrame:
+    """A stored snapshot: the table as it stood after run date ``as_of``, which ends its columns.
+
+    ``schema`` declares the table's columns, which keeps an empty snapshot readable.
+    """
+    load = stored_dates(spark, dest)[_as_date(as_of)]
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields]).add("load", "string").add("as_of", "date"))
+    return reader.parquet(f"{dest}/state").where(F.col("load") == load).drop("load")
 
 
 def _as_date(d):

@@ -7,10 +7,12 @@ customers disagree are reported, and the place takes the tuple most of them carr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstay.plans.retail_base import distinct_lines, distinct_orders
+from shopstay.sources.csv_files import fill_tables
+from shopstay.sources.tables import Tables
 
 PLACE = ["state", "country", "property_valuation"]
 
@@ -65,7 +67,7 @@ def normalized_products(products: DataFrame) -> DataFrame:
 
 def normalized_transactions(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One transaction per distinct order line with its order's customer, date and status."""
-    joined = distinct_lines(lines).join(distinct_orders(orders), "order_id")
+    joined = lines.join(orders, "order_id")  # repeated deliveries fall to the distinct below
     return joined.select(
         F.col("order_item_id").alias("transaction_id"),
         "customer_id",
@@ -88,3 +90,14 @@ def normalize(shoppers: DataFrame, products: DataFrame, orders: DataFrame, lines
         "transaction": normalized_transactions(orders, lines),
         "conflicts": postcode_conflicts(shoppers),
     }
+
+
+def store_normalized(spark: SparkSession, folder: str, location: str, prefix: str = "") -> list[str]:
+    """Fill the tables place, customer, product and transaction from the retail tables in ``folder``.
+
+    The files go under ``location``, table names get ``prefix``. A rerun over the same
+    tables leaves the same rows.
+    """
+    t = Tables(spark, folder)
+    frames = normalize(t.shoppers, t.products, t.shop_orders, t.order_lines)
+    return fill_tables(spark, {name: frames[name] for name in ("place", "customer", "product", "transaction")}, location, prefix)

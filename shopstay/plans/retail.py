@@ -326,8 +326,8 @@ def top_online_buyers(shoppers: DataFrame, orders: DataFrame, lines: DataFrame,
                       brands: Sequence[str] = DEFAULT_BRANDS, k: int = 10, measure: str = "lines") -> DataFrame:
     """Living shoppers valued above their state's mean, ranked by approved online purchases of ``brands``.
 
-    ``measure='lines'`` counts order lines; ``measure='orders'`` counts distinct orders.
-    The state mean covers every shopper with a state, deceased included.
+    ``measure='lines'`` counts order lines, ``'orders'`` distinct orders and ``'units'``
+    the pieces bought, less those returned; null quantities count as none. The state mean covers every shopper with a state, deceased included.
     """
     candidates = above_group_mean(
         shoppers.where(F.col("deceased_indicator") == F.lit("N")),
@@ -346,12 +346,13 @@ def top_online_buyers(shoppers: DataFrame, orders: DataFrame, lines: DataFrame,
         counted = hits.groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_count"))
     elif measure == "orders":
         counted = hits.groupBy("customer_id").agg(F.count_distinct("order_id").alias("order_count"))
+    elif measure == "units":
+        counted = hits.groupBy("customer_id").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
     else:
-        raise ValueError(f"measure must be 'lines' or 'orders', not {measure!r}")
+        raise ValueError(f"measure must be 'lines', 'orders' or 'units', not {measure!r}")
+    amount = counted.columns[-1]
     ranked = candidates.join(counted, "customer_id")
-    return top_k(ranked, [F.col("order_count").desc(), F.col("customer_id").asc()], k).select(
-        "customer_id", *NAMES, "order_count"
-    )
+    return top_k(ranked, [F.col(amount).desc(), F.col("customer_id").asc()], k).select("customer_id", *NAMES, amount)
 
 
 def lapsed_customers(shoppers: DataFrame, orders: DataFrame, months: int = 12, as_of="2019-01-01") -> DataFrame:
@@ -497,42 +498,41 @@ def customer_order_stats_window(shoppers: DataFrame, orders: DataFrame, lines: D
                                 salts: int = 1024) -> DataFrame:
     """The line-grain statistics of :func:`customer_order_stats`, computed with window functions.
 
-    Windows alone, in two levels so no customer's rows meet in one window frame:
-    the first window runs over (customer, salt) with the salt taken from the order_id,
-    the second combines at most ``salts`` partial rows per customer, so neither level
-    gathers a very active customer's rows in one window partition. Distinct orders
-    are counted by flagging each order's first row, so no set of ids is held in memory.
+    Revenue comes from an inner join of lines and orders, which Spark splits where one
+    order has very many lines; orders are counted over the order rows alone. Both use
+    windows in two levels: the first runs over (customer, salt), the second combines at
+    most ``salts`` partial rows per customer, so no level gathers a very active
+    customer's rows in one window partition. Distinct orders are counted by flagging
+    each order's first row, so no set of ids is held in memory.
     """
-    rev = line_revenue()
-    rows = (
-        distinct_orders(orders)
-        .join(distinct_lines(lines), "order_id", "left")
-        .select("customer_id", "order_id", "order_item_id", rev.alias("rev"))
-        .withColumn("salt", F.pmod(F.xxhash64("order_id"), F.lit(salts)))
-    )
-    by_order = Window.partitionBy("customer_id", "salt").orderBy("order_id", "order_item_id")
-    first_of_order = F.lag("order_id").over(by_order).isNull() | (F.lag("order_id").over(by_order) != F.col("order_id"))
-    rows = rows.withColumn("new_order", F.when(first_of_order, 1).otherwise(0))
-    part = Window.partitionBy("customer_id", "salt")
-    partial = rows.select(
+    placed = distinct_orders(orders).select("customer_id", "order_id")
+    part, whole = Window.partitionBy("customer_id", "salt"), Window.partitionBy("customer_id")
+
+    def salted(rows: DataFrame, by: str) -> DataFrame:
+        return rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(salts)))
+
+    sold = salted(distinct_lines(lines).join(placed, "order_id").withColumn("rev", line_revenue()), "order_item_id")
+    revenue = sold.select(
         "customer_id", "salt",
         F.sum("rev").over(part).alias("p_sum"),
         F.max("rev").over(part).alias("p_max"),
         F.min("rev").over(part).alias("p_min"),
         F.count("rev").over(part).alias("p_n"),
-        F.sum("new_order").over(part).alias("p_orders"),
-    ).distinct()
-    whole = Window.partitionBy("customer_id")
-    per_customer = partial.select(
+    ).distinct().select(
         "customer_id",
         F.sum("p_sum").over(whole).alias("total_revenue"),
         F.max("p_max").over(whole).alias("max_order"),
         F.min("p_min").over(whole).alias("min_order"),
-        F.sum("p_orders").over(whole).alias("order_count"),
         F.sum("p_sum").over(whole).alias("rev_sum"),
         F.sum("p_n").over(whole).alias("rev_n"),
     ).distinct()
-    return _finish_stats(shoppers, per_customer)
+    earlier = F.lag("order_id").over(part.orderBy("order_id"))
+    flagged = salted(placed, "order_id").withColumn("new_order", F.when(earlier.isNull() | (earlier != F.col("order_id")), 1).otherwise(0))
+    counts = (
+        flagged.select("customer_id", "salt", F.sum("new_order").over(part).alias("p_orders")).distinct()
+        .select("customer_id", F.sum("p_orders").over(whole).alias("order_count")).distinct()
+    )
+    return _finish_stats(shoppers, counts.join(revenue, "customer_id", "left"))
 
 
 def customer_stats_crosscheck(shoppers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -637,7 +637,6 @@ def max_order_gap(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
             "customer_id", *NAMES, "job_title",
             F.greatest("max_gap", "same_day").cast("int").alias("max_interval_days"),
         )
-        .orderBy(F.col("max_interval_days").desc(), "customer_id")
     )
 
 

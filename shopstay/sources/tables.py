@@ -40,6 +40,21 @@ TABLE_DDL = {
     "feed_lines": "file_name STRING, line_no INT, run_date DATE, received_at TIMESTAMP_NTZ, line STRING",
 }
 
+# The normalised schema that is filled from the retail tables.
+NORMALIZED_DDL = {
+    "place": "postcode INT, state STRING, country STRING, property_valuation INT",
+    "customer": (
+        "customer_id BIGINT, postcode INT, deceased_indicator BOOLEAN, last_name STRING, first_name STRING, dob DATE, "
+        "gender STRING, address STRING, owns_car BOOLEAN, job_title STRING, job_industry_category STRING, "
+        "wealth_segment STRING"
+    ),
+    "product": "product_id BIGINT, brand STRING, product_class STRING, product_line STRING, product_size STRING",
+    "transaction": (
+        "transaction_id BIGINT, customer_id BIGINT, product_id BIGINT, transaction_date TIMESTAMP_NTZ, "
+        "online_order BOOLEAN, order_status STRING, list_price DECIMAL(10,3), standard_cost DECIMAL(10,3)"
+    ),
+}
+
 
 # Declared columns of each table, in table order (the names of TABLE_DDL).
 COLUMNS = {

@@ -84,6 +84,19 @@ def test_top_online_buyers_needs_strictly_above_state_mean(spark):
     assert retail.top_online_buyers(shoppers, orders, lines, products).count() == 0
 
 
+def test_top_online_buyers_rank_differently_by_lines_orders_and_units(spark):
+    shoppers = frame(spark, "shoppers", [shopper(i, property_valuation=Decimal("10")) for i in (1, 2, 3)] + [shopper(4, property_valuation=Decimal("1"))])
+    orders = frame(spark, "shop_orders", [order(1, 1, D(2018, 1, 1)), order(2, 2, D(2018, 1, 1)), order(3, 2, D(2018, 1, 2)), order(4, 3, D(2018, 1, 1))])
+    lines = frame(spark, "order_lines", [
+        line(1, 1, 1, 1, "1"), line(2, 1, 1, 1, "1"), line(3, 1, 1, None, "1"),  # most lines
+        line(4, 2, 1, 1, "1"), line(5, 3, 1, 1, "1"),  # most orders
+        line(6, 4, 1, 9, "1"), line(7, 4, 1, -1, "1"),  # most units, one of them returned
+    ])
+    products = frame(spark, "products", [product(1, "Alder Cycles")])
+    first = {m: retail.top_online_buyers(shoppers, orders, lines, products, k=1, measure=m).first() for m in ("lines", "orders", "units")}
+    assert {m: (r.customer_id, r[-1]) for m, r in first.items()} == {"lines": (1, 3), "orders": (2, 2), "units": (3, 8)}
+
+
 def test_lapsed_customer_window_starts_exactly_a_year_back(spark):
     shoppers = frame(spark, "shoppers", [shopper(1), shopper(2), shopper(3, wealth_segment="Mass Customer")])
     orders = frame(spark, "shop_orders", [order(1, 1, D(2018, 1, 1)), order(2, 2, D(2017, 12, 31))])

@@ -10,9 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopstay import jobs
 from shopstay.plans import sql as refsql
+from shopstay.plans.identity import link_edges
 from shopstay.sources.tables import COLUMNS
 
 from helpers import assert_same_rows
@@ -53,6 +55,39 @@ def skewed_dir(small_dir):
     return folder
 
 
+@pytest.fixture
+def split_early(spark):
+    """No broadcasts, and skew thresholds low enough for small tables."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def executed_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_of_a_hot_order_are_split(spark, skewed_dir, split_early):
+    assert "skew=true" in executed_plan(jobs.customer_order_stats_window(spark, skewed_dir))
+
+
+def test_shoppers_at_a_common_address_are_split(spark, split_early):
+    address = F.when(F.col("id") % 3 == 0, "1 Common Road").otherwise(F.hex("id")).alias("address")
+    unknown = [F.lit(None).cast(kind).alias(name) for name, kind in (("first_name", "string"), ("last_name", "string"), ("dob", "date"))]
+    shoppers = spark.range(0, 20_000, 1, 8).select(F.xxhash64("id").alias("customer_id"), address, F.lit("2000").alias("postcode"), *unknown)
+    assert "skew=true" in executed_plan(link_edges(shoppers))
+
+
 @pytest.mark.parametrize("name", CHECKED)
 def test_report_under_skew(spark, skewed_dir, name):
     assert_same_rows(getattr(jobs, name)(spark, skewed_dir), skewed_dir, refsql.reference_sql(name))
