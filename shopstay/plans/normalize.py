@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstay.plans.retail_base import distinct_lines, distinct_orders
 from shopstay.sources.csv_files import fill_tables
 from shopstay.sources.tables import Tables
 
