@@ -2,8 +2,11 @@
 
 Every text becomes a normalised vector of hashed n-grams of its letters. Each
 language has several centroids, found by clustering a bounded sample of its texts,
-and a text takes the language of the centroid with the highest cosine. A text far
-from every centroid, compared with the texts the centroid was made of, is rejected.
+and a text takes the language of the centroid with the highest cosine. A text is
+rejected when its n-grams are too rare in that language. How rare they may be lies
+half-way between the language's own texts and those of the nearest other language, or
+random letters if these are nearer. The measure is a mean per n-gram, so that short
+texts, whose cosines are low, are judged like long ones.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ DIMENSIONS = 1 << 12
 UNDETERMINED = "und"
 #: Texts whose dense vectors are held at once.
 _ROWS = 512
+#: Share of every language's n-grams taken as spread evenly, so that none is impossible.
+_UNSEEN = 0.01
 _LETTERS = ragged.LETTER | (np.arange(256) >= 128)
 
 
@@ -52,8 +57,8 @@ def vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
 
 
-def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means, begun from far-apart rows; returns the centroids and each row's cosine to its own."""
+def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
+    """Centroids by spherical k-means, begun from far-apart rows."""
     chosen = [0]
     nearest = rows @ rows[0]
     while len(chosen) < min(k, len(rows)):
@@ -64,32 +69,57 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.
         own = np.argmax(rows @ centroids.T, axis=1)
         sums = np.stack([rows[own == c].sum(axis=0) if (own == c).any() else centroids[c] for c in range(len(centroids))])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centroids, (rows @ centroids.T).max(axis=1)
+    return centroids
+
+
+def gram_shares(counts: np.ndarray) -> np.ndarray:
+    """The mean share of each n-gram in a language's texts."""
+    shares = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).mean(axis=0)
+    return (1 - _UNSEEN) * shares + _UNSEEN / DIMENSIONS
+
+
+def surprise(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How rare a text's n-grams are in each language (column): the mean of -log(share)."""
+    return counts @ -np.log(shares.T) / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+
+def surprise_limits(shares: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """For each language the surprise above which a text is in none that is known.
+
+    ``own`` is what hardly any of the language's own texts exceed. It is the limit itself
+    if another language is so close that its texts surprise no more.
+    """
+    letters = np.random.default_rng(7).choice(list("abcdefghijklmnopqrstuvwxyz     "), size=20_000)
+    others = surprise(np.vstack((shares, gram_shares(ngram_counts(pa.array(["".join(letters)]))))), shares)
+    others[np.arange(len(shares)), np.arange(len(shares))] = np.inf
+    return np.maximum(own, (own + others.min(axis=0)) / 2)
 
 
 class Centroids:
-    """A fitted model: inverse document frequencies, and the language and least cosine of every centroid."""
+    """A fitted model: inverse document frequencies, the centroids with the number of their language, and each language's n-gram shares and limit of surprise."""
 
-    def __init__(self, idf: np.ndarray, languages: list[str], points: np.ndarray, least: np.ndarray):
-        self.idf, self.languages, self.points, self.least = idf, np.array(languages, dtype=object), points, least
+    def __init__(self, idf: np.ndarray, points: np.ndarray, spoken: np.ndarray, languages: list[str], shares: np.ndarray, limits: np.ndarray):
+        self.idf, self.points, self.spoken = idf, points, spoken
+        self.languages, self.shares, self.limits = np.array(languages, dtype=object), shares, limits
 
     def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language, cosine and whether the text is rejected, for every text."""
         if not len(self.languages):
             return np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
-        cosines = vectors(ngram_counts(texts), self.idf) @ self.points.T
+        counts = ngram_counts(texts)
+        cosines = vectors(counts, self.idf) @ self.points.T
         best = np.argmax(cosines, axis=1)
         score = np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(float)
-        return self.languages[best], score, score < self.least[best]
+        spoken = self.spoken[best]
+        return self.languages[spoken], score, surprise(counts, self.shares)[np.arange(len(best)), spoken] > self.limits[spoken]
 
 
-def fit(labelled: DataFrame, per_language: int = 1_000, centroids: int = 4, slack: float = 0.3) -> Centroids:
+def fit(labelled: DataFrame, per_language: int = 1_000, centroids: int = 4) -> Centroids:
     """Learn from the columns doc_id, text and lang.
 
     Each language is learned from at most ``per_language`` texts, those whose doc_id has
-    the smallest hash, and gets up to ``centroids`` centroids. A text is rejected below
-    ``slack`` times the lowest hundredth of the cosines of a centroid's own texts. Rows
-    with a null text or language, or no letter, teach nothing.
+    the smallest hash, and gets up to ``centroids`` centroids. Rows with a null text or
+    language, or no letter, teach nothing.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
@@ -103,20 +133,23 @@ def fit(labelled: DataFrame, per_language: int = 1_000, centroids: int = 4, slac
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         counts = np.stack([np.frombuffer(row, dtype=np.uint16) for row in sorted(group["counts"])])
         frequency = (counts > 0).sum(axis=0)
-        points, cosines = cluster(vectors(counts, np.ones(DIMENSIONS)), centroids)
+        points = cluster(vectors(counts, np.ones(DIMENSIONS)), centroids)
+        shares = gram_shares(counts)
         own = np.argmax(vectors(counts, np.ones(DIMENSIONS)) @ points.T, axis=1)
         sums = [np.log1p(counts[own == c]).sum(axis=0) for c in range(len(points))]
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "n": len(counts), "frequency": [frequency.tolist()] * len(points), "sums": [s.tolist() for s in sums], "least": float(np.quantile(cosines, 0.01))})
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "n": len(counts), "frequency": [frequency.tolist()] * len(points), "sums": [s.tolist() for s in sums], "shares": [shares.tolist()] * len(points), "own": float(np.quantile(surprise(counts, shares[None]), 0.99))})
 
-    found = texts.mapInArrow(describe, "lang string, counts binary").groupBy("lang").applyInPandas(learn, "lang string, n long, frequency array<double>, sums array<double>, least double").toPandas()
+    found = texts.mapInArrow(describe, "lang string, counts binary").groupBy("lang").applyInPandas(learn, "lang string, n long, frequency array<double>, sums array<double>, shares array<double>, own double").toPandas()
     if found.empty:
-        return Centroids(np.ones(DIMENSIONS), [], np.zeros((0, DIMENSIONS)), np.zeros(0))
+        return Centroids(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), np.zeros(0, dtype=int), [], np.zeros((0, DIMENSIONS)), np.zeros(0))
     found = found.sort_values(["lang", "sums"], key=lambda c: c.map(str)).reset_index(drop=True)
     once = found.drop_duplicates("lang")
     idf = np.log((1 + once["n"].sum()) / (1 + np.sum(np.stack(once["frequency"]), axis=0))) + 1
     points = np.stack(found["sums"]) * idf
     points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
-    return Centroids(idf, found["lang"].tolist(), points.astype(np.float32), slack * found["least"].to_numpy())
+    shares = np.stack(once["shares"])
+    spoken = np.searchsorted(once["lang"].to_numpy(), found["lang"].to_numpy())
+    return Centroids(idf, points.astype(np.float32), spoken, once["lang"].tolist(), shares, surprise_limits(shares, once["own"].to_numpy()))
 
 
 def identify(docs: DataFrame, model: Centroids) -> DataFrame:
