@@ -3,8 +3,8 @@
 Each tree hashes a vector to a long string of bits, the sides of random planes on which
 it lies, and is nothing but the sorted array of these strings. A search descends every
 tree to the vectors that share the longest prefix with the query and then ascends all
-trees together, one bit at a time, until the prefixes cover enough candidates. These
-are ranked by their exact inner products.
+trees together, one bit at a time, until the prefixes cover enough candidates besides the
+query itself. These are ranked by their exact inner products.
 
 Vectors are dealt to shards of bounded size, queries to blocks, and every block meets
 every shard in a task of its own. The candidates per shard are a fixed share of it, so
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BITS = 64
+#: Different candidates compared at least, for each neighbour asked for; a smaller shard is compared whole.
+_LEAST = 10
 
 
 def hash_planes(dimensions: int, trees: int, seed: int = 11) -> np.ndarray:
@@ -41,6 +43,7 @@ class PrefixForest:
         self.planes = planes
         self.order = np.argsort(strings, axis=1)
         self.strings = np.take_along_axis(strings, self.order, axis=1)
+        self.place = np.argsort(self.order, axis=1)
 
     def _ranges(self, strings: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each tree holds the strings that share the first ``length`` bits with each query."""
@@ -49,22 +52,35 @@ class PrefixForest:
         high = np.stack([np.searchsorted(tree, own | free, side="right") for tree, own in zip(self.strings, strings)])
         return low, high
 
-    def candidates(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
-        """For each query the vectors under the longest prefix length at which all trees together hold ``wanted``."""
+    def candidates(self, queries: np.ndarray, own: np.ndarray, wanted: int, least: int) -> list[np.ndarray]:
+        """For each query the vectors under the longest prefix length at which all trees together hold enough.
+
+        Enough are ``wanted``, counted once per tree, and ``least`` different ones, or all
+        there are. The vector at the query's own position (-1 for none) is left out.
+        """
         strings = hash_strings(queries, self.planes)
-        length = np.zeros(len(queries), dtype=np.int64)
+
+        def ranges(rows: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            low, high = self._ranges(strings[:, rows], length)
+            place = self.place[:, own[rows]]
+            return low, high, (high - low - ((own[rows] >= 0) & (low <= place) & (place < high))).sum(axis=0)
+
+        rows, length = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64)
         for step in (32, 16, 8, 4, 2, 1, 1):
             longer = np.minimum(length + step, _BITS)
-            low, high = self._ranges(strings, longer)
-            length = np.where((high - low).sum(axis=0) >= wanted, longer, length)
-        low, high = self._ranges(strings, length)
+            length = np.where(ranges(rows, longer)[2] >= wanted, longer, length)
         found = np.zeros(self.strings.shape[1], dtype=bool)
-        lists = []
-        for k in range(len(queries)):
-            for tree in range(len(self.order)):
-                found[self.order[tree, low[tree, k] : high[tree, k]]] = True
-            lists.append(np.flatnonzero(found))
-            found[lists[-1]] = False
+        lists: list[np.ndarray] = [np.zeros(0, dtype=np.int64)] * len(queries)
+        while len(rows):
+            low, high, _ = ranges(rows, length[rows])
+            for k, row in enumerate(rows):
+                for tree in range(len(self.order)):
+                    found[self.order[tree, low[tree, k] : high[tree, k]]] = True
+                held = np.flatnonzero(found)
+                found[held] = False
+                lists[row] = held[held != own[row]]
+            rows = np.array([row for row in rows if length[row] and len(lists[row]) < least], dtype=np.int64)
+            length[rows] -= 1
         return lists
 
     def nearest(self, vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,8 +92,7 @@ class PrefixForest:
         """
         short = vectors.astype(np.float32)
         found = []
-        for row, (query, candidates) in enumerate(zip(queries, self.candidates(np.column_stack((queries, np.zeros(len(queries)))), wanted))):
-            candidates = candidates[candidates != own[row]]
+        for row, (query, candidates) in enumerate(zip(queries, self.candidates(np.column_stack((queries, np.zeros(len(queries)))), own, wanted, _LEAST * k))):
             rough = short[candidates] @ query.astype(np.float32)
             if len(candidates) > k:
                 # rounding to single precision must not decide who is among the best
@@ -108,7 +123,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, trees:
     ``vectors`` has vec_id (unique) and embedding. Queries are the rows whose vec_id is
     divisible by ``every``; candidates are all rows but the query's own. Prefixes grow
     shorter until the trees together hold ``share`` times the shard's vectors, counted
-    once per tree. Ties go to the smaller vec_id. Vectors that are null, zero or hold
+    once per tree, and ten different ones for each neighbour asked for, or all. Ties go to the smaller vec_id. Vectors that are null, zero or hold
     null or non-finite components take no part, nor do those of another length than
     most. Other columns are ignored; an empty table gives an empty result.
     """

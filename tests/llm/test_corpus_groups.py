@@ -71,3 +71,15 @@ def test_neighbours_find_nine_tenths_and_rank_exactly(spark):
         assert listed == sorted(listed, key=lambda one: (-one[1], one[0]))
     assert hits >= 0.9 * 20 * len(found)
     assert neighbours.nearest_neighbours(vectors.where("vec_id < 0")).count() == 0
+
+
+@pytest.mark.parametrize("n", [2, 10, 25, 50])
+def test_neighbours_on_small_tables_are_all_found(spark, n):
+    values = np.random.default_rng(n).normal(size=(n, 16))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(values)], "vec_id long, embedding array<double>")
+    found: dict[int, list] = {}
+    for r in neighbours.nearest_neighbours(vectors, every=5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    scores = values @ values.T
+    assert found == {q: [k for k in np.argsort(-scores[q]).tolist() if k != q][:20] for q in range(0, n, 5)}
