@@ -1,10 +1,10 @@
 """Best-fit packing of tokenised documents into sequences of a fixed length.
 
-Documents are tokenised and cut into pieces no longer than a sequence. Each
-partition packs its own pieces, longest first, each into the fullest sequence that
-still has room. Sequences that are nearly full are final. The others move on to fewer
-partitions as two items each, the longest part and the rest, and are packed again,
-until one small partition is left: no task ever sees all pieces.
+Documents are tokenised and cut into pieces no longer than a sequence. Each task packs
+a bounded number of pieces at a time, longest first, each into the fullest sequence that
+still has room. Sequences that are nearly full are final. The others are dealt out anew
+as two items each, the longest piece and the rest, and are packed again, until so few are
+left that they are packed all at once, or packing again hardly lowers their number.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from shopstay.llm import ragged
 from shopstay.llm.merging import PairRanks
 from shopstay.sources.scratch import fresh_folder
 
-#: Partitions whose underfull sequences one partition of the next round packs.
-FAN_IN = 8
+#: Items that a task holds and packs at once, at most.
+HELD_ITEMS = 20_000
+#: Underfull sequences are packed again as long as that saves more than this share of them.
+LEAST_SAVING = 0.01
 
 
 class WordTokenizer:
@@ -166,45 +168,67 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _pack_round(items: DataFrame, level: int, capacity: int, slack: int, last: bool) -> DataFrame:
-    """Pack the items of each partition; an item is a list of pieces (``members``) with their total ``length``."""
+def _tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches' rows in tables of ``rows`` rows, the last of which may be smaller."""
+    held, free = [], rows
+    for batch in batches:
+        while batch.num_rows:
+            held.append(batch.slice(0, free))
+            batch, free = batch.slice(free), free - held[-1].num_rows
+            if not free:
+                yield pa.Table.from_batches(held)
+                held, free = [], rows
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _pack_round(items: DataFrame, level: int, capacity: int, slack: int) -> DataFrame:
+    """Pack the items of each partition; an item is a list of pieces (``members``) with their total ``length``.
+
+    Returns sequences in the form of items, their longest piece first.
+    """
+    most = HELD_ITEMS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if batch.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held).combine_chunks()
-        # a fixed order of items, so that a task that runs again packs them alike
-        table = table.take(pa.compute.sort_indices(table, [("length", "descending"), ("item", "ascending")]))
-        lengths = table.column("length").to_pylist()
-        bins = best_fit(lengths, capacity)
-        if not last:
-            full = [sum(lengths[k] for k in one) >= capacity - slack for one in bins]
-            bins = [part for one, done in zip(bins, full) for part in ([one] if done else [one[:1], one[1:]]) if part]
-        members = table.column("members").combine_chunks()
-        members = members.chunk(0) if isinstance(members, pa.ChunkedArray) else members
-        counts = members.value_lengths().to_numpy(zero_copy_only=False)
-        begins = members.offsets.to_numpy()[:-1]
-        order = np.array([k for one in bins for k in one])
-        pieces = ragged.take(np.arange(len(members.values)), begins[order], counts[order])
-        sizes = ragged.row_sums(counts[order], np.array([len(one) for one in bins]))
-        used = ragged.row_sums(table.column("length").to_numpy()[order], np.array([len(one) for one in bins]))
-        number = (level << 56) + (TaskContext.get().partitionId() << 32) + np.arange(len(bins))
-        joined = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), members.values.take(pa.array(pieces)))
-        packed = pa.RecordBatch.from_arrays([pa.array(number, pa.int64()), pa.array(used, pa.int64()), joined, pa.array(used >= capacity - slack)], names=["item", "length", "members", "full"])
-        for k in range(0, packed.num_rows, 1000):
-            yield packed.slice(k, 1000)
+        first = (level << 56) + (TaskContext.get().partitionId() << 32)
+        for table in _tables(batches, most):
+            # a fixed order of items, so that equal tables are packed alike
+            table = table.combine_chunks().take(pa.compute.sort_indices(table, [("length", "descending"), ("item", "ascending")]))
+            bins = best_fit(table.column("length").to_pylist(), capacity)
+            members = table.column("members").combine_chunks()
+            members = members.chunk(0) if isinstance(members, pa.ChunkedArray) else members
+            counts = members.value_lengths().to_numpy(zero_copy_only=False)
+            begins = members.offsets.to_numpy()[:-1]
+            order = np.array([k for one in bins for k in one])
+            pieces = ragged.take(np.arange(len(members.values)), begins[order], counts[order])
+            sizes = ragged.row_sums(counts[order], np.array([len(one) for one in bins]))
+            used = ragged.row_sums(table.column("length").to_numpy()[order], np.array([len(one) for one in bins]))
+            pieces = pieces[np.lexsort((-members.values.field("length").to_numpy()[pieces], np.repeat(np.arange(len(bins)), sizes)))]
+            joined = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), members.values.take(pa.array(pieces)))
+            packed = pa.RecordBatch.from_arrays([pa.array(first + np.arange(len(bins)), pa.int64()), pa.array(used, pa.int64()), joined, pa.array(used >= capacity - slack)], names=["item", "length", "members", "full"])
+            first += len(bins)
+            for k in range(0, packed.num_rows, 1000):
+                yield packed.slice(k, 1000)
 
     kind = items.schema["members"].dataType.simpleString()
     return items.select("item", "length", "members").mapInArrow(pack, f"item long, length long, members {kind}, full boolean")
 
 
+def _halves(sequences: DataFrame) -> DataFrame:
+    """Two items of each sequence, its longest piece and the rest; one if it has a single piece."""
+    longest = F.col("members")[0]["length"]
+    one = F.struct(longest.alias("length"), F.slice("members", 1, 1).alias("members"))
+    rest = F.struct((F.col("length") - longest).alias("length"), F.slice("members", F.lit(2), F.size("members")).alias("members"))
+    halves = F.when(F.size("members") > 1, F.array(one, rest)).otherwise(F.array(one))
+    return sequences.select("item", F.posexplode(halves).alias("half", "part")).select(F.xxhash64("item", "half").alias("item"), "part.*")
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 1, capacity: int = 4096, slack: int = 32) -> DataFrame:
     """Place every document in sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and
     offset, the piece's place in its sequence. Sequences with at most ``slack`` places
-    left are final; others are packed again with those of other partitions. Null and
+    left are final; others are packed again with those of other tasks. Null and
     empty texts take one place, for the end token. Repeated rows are packed as often as
     they occur, null ids are kept, other columns ignored; an empty table packs to nothing.
     """
@@ -213,18 +237,22 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, end_id: i
     pieces = token_pieces(docs, tokenizer_path, end_id, capacity)
     members = F.array(F.struct("doc_id", "piece", "start", "length", "ids_crc32")).alias("members")
     items = pieces.select(F.xxhash64("doc_id", "piece", "ids_crc32").alias("item"), "length", members)
-    partitions, level, done = None, 0, []
+    level, before, at_once, done = 0, None, False, []
     while True:
         path = f"{folder}/round={level}"
-        _pack_round(items, level, capacity, slack, partitions == 1).write.partitionBy("full").parquet(path)
+        _pack_round(items, level, capacity, slack).write.partitionBy("full").parquet(path)
         packed = spark.read.schema("item long, length long, members " + items.schema["members"].dataType.simpleString() + ", full boolean").parquet(path)
-        if partitions == 1:
+        counts = {row["full"]: row["count"] for row in packed.groupBy("full").count().collect()}
+        underfull = counts.get(False, 0)
+        if at_once or not underfull or before and sum(counts.values()) > (1 - LEAST_SAVING) * before:
             done.append(packed)
             break
         done.append(packed.where("full"))
-        items = packed.where("NOT full")
-        partitions = max(1, -(-(partitions or packed.select(F.shiftright("item", 32)).distinct().count()) // FAN_IN))
-        items, level = items.repartition(partitions, F.xxhash64("item")), level + 1
+        at_once = 2 * underfull <= HELD_ITEMS
+        # half of what a task can hold, as items are dealt by chance
+        partitions = 1 if at_once else -(-4 * underfull // HELD_ITEMS)
+        items = _halves(packed.where("NOT full")).repartition(partitions, F.xxhash64("item"))
+        level, before = level + 1, underfull
     sequences = functools.reduce(DataFrame.unionByName, done)
     before = F.aggregate(F.slice("members", 1, F.col("place")), F.lit(0).cast("long"), lambda total, one: total + one["length"])
     placed = sequences.select(F.col("item").alias("sequence_id"), "members", F.posexplode("members").alias("place", "one"))

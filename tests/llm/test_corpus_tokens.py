@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import os
 import random
@@ -78,6 +79,16 @@ def test_packing_leaves_hardly_any_room(spark, large_dir):
     assert total[1] <= 1.01 * total[0] / 4096 + 1
 
 
+def test_packing_holds_few_items_at_once_though_no_sequence_fills(spark, monkeypatch):
+    """Texts of over half a sequence never share one, so that all sequences stay underfull."""
+    monkeypatch.setattr(packing, "HELD_ITEMS", 40, raising=False)
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('word ', 2500) AS text").repartition(3)
+    rows = packing.pack_documents(docs).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(300)) and len({r.sequence_id for r in rows}) == 300
+    of_task = collections.Counter(r.sequence_id >> 32 for r in rows)
+    assert max(of_task.values()) <= 40
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for job in (token_counts.count_tokens, byte_bpe.token_digests, packing.pack_documents):
