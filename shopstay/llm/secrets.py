@@ -19,13 +19,22 @@ from shopstay.sources.scratch import fresh_folder
 
 _ASSIGN = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 
+_BASE64 = "[A-Za-z0-9+/=]"
+#: A key from its BEGIN line to its END line or, if that is missing, over the lines of base64 and the
+#: encryption headers that follow. Line ends may be written as \n. Possessive, so that long keys need no stack.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:(?:\s|\\[nr])++(?:(?:Proc-Type|DEK-Info):[^\n\\]*+|{_BASE64}{{16,}}+|{_BASE64}++(?=[\x20\t\r]*+(?:[\n\\\"']|\z))))*+)"
+)
+
 #: What is looked for, in the order in which findings at one place are listed: kind and pattern.
 #: A pattern with a group reports only matches whose group has 12 characters or more.
 RULES = {
     "assign": _ASSIGN,
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----",
+    "private_key": _PRIVATE_KEY,
     "code_host": r"gh[oprsu]_[A-Za-z0-9]{36,}",
 }
 BASE_KINDS = ("assign", "access", "hex")
