@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstay.llm import ragged
@@ -147,17 +147,33 @@ def components(hashes: np.ndarray, sizes: np.ndarray, threshold: float) -> np.nd
     return label
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """doc_id and text with a hash of the text (content)."""
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("content", F.xxhash64("text"))
+
+
+def _holder(doc_id: Column, content: Column) -> Column:
+    """A number by which to find a row again: that of its doc_id, or of its text if it has none."""
+    return F.when(doc_id.isNotNull(), F.xxhash64(doc_id)).otherwise(content)
+
+
+def _first_rows(documents: DataFrame) -> DataFrame:
+    """The first row of each set (number): that with the smallest doc_id, then content; rows without doc_id come last."""
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "content")
+    return documents.where("number IS NOT NULL").groupBy("number").agg(F.min(row).alias("least"))
+
+
 def _describe(texts: DataFrame) -> DataFrame:
-    """Every document's set size (n) and set number, which is null for an empty set."""
+    """Every document's content, set size (n) and set number, which is null for an empty set."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in ragged.slices(batch):
                 hashes, sizes = shingle_sets(part.column("text"))
                 numbers = pa.array(set_numbers(hashes, sizes), mask=sizes == 0)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), numbers], names=["doc_id", "n", "number"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("content"), pa.array(sizes, pa.int64()), numbers], names=["doc_id", "content", "n", "number"])
 
-    return texts.mapInArrow(work, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n long, number long")
+    return texts.mapInArrow(work, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, content long, n long, number long")
 
 
 def _shared_signatures(texts: DataFrame, shingles: int, threshold: float) -> DataFrame:
@@ -230,9 +246,9 @@ def _links(texts: DataFrame, documents: DataFrame, blocks: DataFrame, threshold:
     # small blocks share a task; of a large one each pair of tiles has its own
     others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), lambda t: F.xxhash64("group_id", F.least(t, "tile"), F.greatest(t, "tile")))
     task = F.explode(F.when(F.col("tiles") > 1, others).otherwise(F.array(F.pmod(F.xxhash64("group_id"), F.lit(1 << 10)))))
-    holders = documents.where("doc_id IS NOT NULL").groupBy("number").agg(F.min("doc_id").alias("doc_id"))
+    holders = _first_rows(documents).select("number", _holder(F.col("least.doc_id"), F.col("least.content")).alias("holder"))
     wanted = placed.select("number", "group_id", task.alias("task")).join(holders, "number")
-    tasks = wanted.groupBy("doc_id", "number").agg(F.collect_list(F.struct("group_id", "task")).alias("tasks"))
+    tasks = wanted.groupBy("holder", "number").agg(F.collect_list(F.struct("group_id", "task")).alias("tasks"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,21 +273,15 @@ def _links(texts: DataFrame, documents: DataFrame, blocks: DataFrame, threshold:
         return pa.table({"a": pa.array(joined[:, 0]), "b": pa.array(joined[:, 1])})
 
     pair_list = "array<struct<group_id:long,task:long>>"
-    sets = texts.join(tasks, "doc_id").select("number", "text", "tasks").mapInArrow(read, f"number long, tasks {pair_list}, hashes binary")
+    sets = texts.withColumn("holder", _holder(F.col("doc_id"), F.col("content"))).join(tasks, "holder").select("number", "text", "tasks").mapInArrow(read, f"number long, tasks {pair_list}, hashes binary")
     return sets.select("number", F.inline("tasks"), "hashes").dropDuplicates(["number", "task"]).groupBy("task").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """doc_id, n_shingles (size of its set) and component_id of every document.
-
-    component_id is the smallest doc_id reachable through links, the document's own
-    included. A null or empty text links with nothing. Repeated rows share their group.
-    A row without doc_id takes the group of documents with the same set. Other columns
-    are ignored; an empty table gives an empty result.
-    """
+def _grouped(docs: DataFrame, threshold: float) -> DataFrame:
+    """doc_id, content and n of every document, and the first row of its group, which is null for a text without words."""
     spark = docs.sparkSession
     folder = fresh_folder(spark, "near-duplicates")
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts = _texts(docs)
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
@@ -287,20 +297,43 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     linked = links.select(F.col("a").alias("number")).union(links.select("b"))
     groups = connected_components(linked, links, "number")
 
-    least = documents.where("number IS NOT NULL").groupBy("number").agg(F.min("doc_id").alias("least"))
-    joined = least.join(groups, "number", "left").withColumn("group_id", F.coalesce("group_id", "number"))
-    smallest = joined.groupBy("group_id").agg(F.min("least").alias("component_id"))
+    joined = _first_rows(documents).join(groups, "number", "left").withColumn("group_id", F.coalesce("group_id", "number"))
+    smallest = joined.groupBy("group_id").agg(F.min("least").alias("first"))
     key = F.xxhash64("number").alias("key")
-    of_set = joined.join(smallest, "group_id").select("number", key, "component_id")
-    return documents.select("*", key).join(of_set, ["number", "key"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    of_set = joined.join(smallest, "group_id").select("number", key, "first")
+    return documents.select("*", key).join(of_set, ["number", "key"], "left").select("doc_id", "content", "n", "first")
+
+
+def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """doc_id, n_shingles (size of its set) and component_id of every document.
+
+    component_id is the smallest doc_id reachable through links, the document's own
+    included. A null or empty text links with nothing. Repeated rows share their group.
+    Rows without doc_id link like others, but give no group its id. Other columns
+    are ignored; an empty table gives an empty result.
+    """
+    return _grouped(docs, threshold).select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents with the smallest doc_id of their group, with all their columns.
+    """One document of each group, with all its columns: that with the smallest doc_id.
 
-    Documents without words or without doc_id stay.
+    Rows are told apart by doc_id and text together, so a doc_id may be null or recur. Of
+    rows equal in both, any one stays. Documents without words all stay.
     """
-    repeats = near_duplicate_groups(docs, threshold).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    spark = docs.sparkSession
+    keys = ["_content", "_holder"]
+    grouped = _grouped(docs, threshold).where("first IS NOT NULL")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("content") == F.col("first.content"))
+    rows = grouped.select(F.col("content").alias("_content"), _holder(F.col("doc_id"), F.col("content")).alias("_holder"), stays.alias("stays"))
+    path = f"{fresh_folder(spark, 'repeated-documents')}/rows"
+    rows.groupBy(*keys, "stays").count().where("NOT stays OR count > 1").write.parquet(path)
+    marked = spark.read.schema("_content long, _holder long, stays boolean, count long").parquet(path)
+
+    content = F.xxhash64(F.col("text").cast("string"))
+    named = docs.withColumns({"_content": content, "_holder": _holder(F.col("doc_id"), content)})
+    kept = named.join(marked.select(*keys), keys, "left_anti")
+    repeated = marked.where("stays").select(*keys)
+    if not repeated.isEmpty():
+        kept = kept.unionByName(named.join(repeated, keys, "left_semi").dropDuplicates(keys))
+    return kept.select(*docs.columns)

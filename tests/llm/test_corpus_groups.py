@@ -50,6 +50,16 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    long = " ".join(f"w{k}" for k in range(100))
+    near = long + " end"
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "another text"), (2, "A b c d e f"), (2, "a unique text"), (None, "no id here"), (None, "no id here"), (None, long), (None, near), (3, None), (3, None), (4, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS content")
+    kept = [(r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert len([text for _, text in kept if text in (long, near)]) == 1
+    assert sorted((k for k in kept if k[1] not in (long, near)), key=str) == sorted([(1, "a b c d e f"), (1, "another text"), (2, "a unique text"), (None, "no id here"), (3, None), (3, None), (4, "alone")], key=str)
+
+
 def test_neighbours_find_nine_tenths_and_rank_exactly(spark):
     random_state = np.random.default_rng(3)
     values = random_state.normal(size=(1500, 16)) * random_state.uniform(0.5, 2, size=(1500, 1))
