@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +36,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/shopstay/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` as Parquet to a new path and read it back: later steps start from the files."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
