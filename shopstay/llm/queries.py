@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstay.llm import byte_bpe, language, near_duplicates, neighbours, packing, quality_model, quality_rules, secrets, token_counts, toxicity
+from shopstay.llm import byte_bpe, language, near_duplicates, neighbours, packing, phrases, quality_model, quality_rules, secrets, token_counts, top_scores, toxicity
 from shopstay.sources.tables import read_table
 
 
@@ -60,3 +60,13 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def vector_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest whole-number scores of every twentieth vector, exactly."""
+    return top_scores.top_scores(read_table(spark, folder, "embeddings"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
