@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstay.plans import approx, feed_jobs, hotel, identity, integrity, loading, models, normalize, retail
+from shopstay.plans import approx, baskets, changes, daily, feed_jobs, history, hotel, identity, integrity, loading, models, normalize, retail
 from shopstay.sources import feed
 from shopstay.sources.scratch import fresh_folder
 from shopstay.streaming import jobs as streams
@@ -308,6 +308,11 @@ def normalized_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.normalized_transactions(t.shop_orders, t.order_lines)
 
 
+def normalized_schema_load(spark: SparkSession, folder: str) -> DataFrame:
+    location = fresh_folder(spark, "normalized-schema")
+    return normalize.load_and_check(spark, folder, location, prefix=f"n{location.rsplit('-', 1)[-1]}_")
+
+
 # --- feed files, daily load and merges ------------------------------------------------
 
 def booking_file_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,6 +367,25 @@ def booking_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return feed_jobs.booking_upsert(spark, t.bookings, t.feed_lines, fresh_folder(spark, "booking-upsert"))
 
 
+def shopper_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.shopper_history(spark, t.shoppers, t.feed_lines, fresh_folder(spark, "shopper-history"))
+
+
+def daily_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.refresh_tables(spark, folder, fresh_folder(spark, "table-refresh"))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return changes.revenue_restatement(spark, t.shoppers, t.shop_orders, t.order_lines, t.feed_lines, fresh_folder(spark, "restatement"))
+
+
+def daily_booking_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return changes.daily_booking_changes(t.bookings, t.feed_lines)
+
+
 # --- streaming -----------------------------------------------------------------------
 
 def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,6 +432,23 @@ def shopper_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return identity.shopper_identity_groups(Tables(spark, folder).shoppers)
 
 
+# --- baskets and demand ----------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return baskets.products_bought_together(t.shop_orders, t.order_lines)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return baskets.product_recommendations(t.shoppers, t.products, t.shop_orders, t.order_lines)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return baskets.product_demand_forecast(t.products, t.shop_orders, t.order_lines)
+
+
 # --- models -------------------------------------------------------------------------
 
 def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:

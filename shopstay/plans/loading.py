@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 
 from shopstay.sources import feed as fd
 
+#: Stands for the time before the first run date.
+BEFORE_ALL = _dt.date(1000, 1, 1)
 LOAD_COLUMNS = ["run_date", "source", "file_name", "line_no", "record_key"]
 
 
@@ -33,8 +35,8 @@ LOADS_SCHEMA = "run_date date, source string, load string"
 
 
 def _append_load(df: DataFrame, dest: str, source: str, load: str, order: Sequence[str]) -> None:
-    """Write the rows of one load; a date's rows are spread over a bounded number of tasks and files."""
-    spread = df.repartition(F.col("run_date"), F.pmod(F.xxhash64(*order), F.lit(16)))
+    """Write the rows of one load, ``order`` telling them apart; large dates are spread over several tasks, small ones share one."""
+    spread = df.hint("rebalance", "run_date", *order)
     spread.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load", "run_date").parquet(f"{dest}/{source}")
 
 
@@ -55,6 +57,30 @@ def _read_current(spark: SparkSession, dest: str, source: str, schema: T.StructT
     return spark.read.schema(stored).parquet(f"{dest}/{source}").join(current, ["load", "run_date"]).select(*columns)
 
 
+def append_to_log(rows: DataFrame, dest: str, name: str, run_dates: Sequence, *order: str) -> None:
+    """Replace these run dates of the log ``name`` under ``dest`` with ``rows``, which carry their run_date."""
+    load = _new_load()
+    _append_load(rows, dest, name, load, order)
+    _record_load(rows.sparkSession, dest, load, run_dates, [name])
+
+
+def read_log(spark: SparkSession, dest: str, name: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a log written by :func:`append_to_log`; ``schema`` is that of its rows."""
+    return _read_current(spark, dest, name, schema)
+
+
+def logged_dates(spark: SparkSession, dest: str, name: str) -> dict[_dt.date, str]:
+    """The run dates of the log ``name`` under ``dest`` and the current load of each: one row per delivery day."""
+    try:
+        loads = spark.read.schema(LOADS_SCHEMA).parquet(f"{dest}/_loads")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    current = loads.where(F.col("source") == name).groupBy("run_date").agg(F.max("load").alias("load"))
+    return {row.run_date: row.load for row in current.collect()}
+
+
 def _new_load() -> str:
     """An id that sorts after those of earlier loads."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -215,15 +241,8 @@ def store_state(spark: SparkSession, state: DataFrame, dest: str, as_of) -> Data
 
 
 def stored_dates(spark: SparkSession, dest: str) -> dict[_dt.date, str]:
-    """The dates with a snapshot under ``dest`` and the current load of each: one row per delivery day."""
-    try:
-        loads = spark.read.schema(LOADS_SCHEMA).parquet(f"{dest}/_loads")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return {}
-    current = loads.where("source = 'state'").groupBy("run_date").agg(F.max("load").alias("load"))
-    return {row.run_date: row.load for row in current.collect()}
+    """The dates with a snapshot under ``dest`` and the current load of each."""
+    return logged_dates(spark, dest, "state")
 
 
 def latest_run_date(changes: DataFrame):

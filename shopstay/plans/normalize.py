@@ -7,6 +7,8 @@ customers disagree are reported, and the place takes the tuple most of them carr
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,3 +102,48 @@ def store_normalized(spark: SparkSession, folder: str, location: str, prefix: st
     t = Tables(spark, folder)
     frames = normalize(t.shoppers, t.products, t.shop_orders, t.order_lines)
     return fill_tables(spark, {name: frames[name] for name in ("place", "customer", "product", "transaction")}, location, prefix)
+
+
+#: The constraints that the normalised schema declares: kind, table, column, and what it refers to or is limited by.
+CONSTRAINTS = [
+    ("primary_key", "place", "postcode", None),
+    ("primary_key", "customer", "customer_id", None),
+    ("primary_key", "product", "product_id", None),
+    ("primary_key", "transaction", "transaction_id", None),
+    ("foreign_key", "customer", "postcode", "place"),
+    ("foreign_key", "transaction", "customer_id", "customer"),
+    ("foreign_key", "transaction", "product_id", "product"),
+    ("length", "customer", "gender", 1),
+    ("length", "customer", "first_name", 50),
+    ("length", "customer", "last_name", 50),
+]
+
+
+def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per declared constraint: the rows of its table and how many of them violate it.
+
+    Keys are counted per value first, so a value on a third of all rows is one row when
+    it is compared. Blanks at a text's end do not count towards its length.
+    """
+    checks = []
+    for kind, table, column, other in CONSTRAINTS:
+        if kind == "length":
+            counted = tables[table].select(F.lit(1).alias("n"), (F.length(F.rtrim(F.col(column))) > other).alias("broken"))
+        else:
+            counted = tables[table].groupBy(column).agg(F.count("*").alias("n"))
+        if kind == "primary_key":
+            counted = counted.select("n", (F.col(column).isNull() | (F.col("n") > 1)).alias("broken"))
+        elif kind == "foreign_key":
+            parents = tables[other].select(column, F.lit(True).alias("found")).distinct()
+            counted = counted.join(parents, column, "left").select("n", (F.col(column).isNotNull() & F.col("found").isNull()).alias("broken"))
+        zero = F.lit(0)
+        rows, violations = F.coalesce(F.sum("n"), zero), F.coalesce(F.sum(F.when(F.col("broken"), F.col("n"))), zero)
+        named = [F.lit(value).alias(name) for name, value in (("table_name", table), ("column_name", column), ("constraint_type", kind))]
+        checks.append(counted.agg(rows.cast("long").alias("rows"), violations.cast("long").alias("violations")).select(*named, "rows", "violations"))
+    return functools.reduce(DataFrame.unionByName, checks)
+
+
+def load_and_check(spark: SparkSession, folder: str, location: str, prefix: str = "") -> DataFrame:
+    """Fill the stored tables of the normalised schema (see :func:`store_normalized`) and check them; violating rows stay."""
+    names = store_normalized(spark, folder, location, prefix)
+    return check_constraints({name.removeprefix(prefix): spark.table(name) for name in names})

@@ -457,8 +457,10 @@ def customer_order_stats(shoppers: DataFrame, orders: DataFrame, lines: DataFram
     ``grain='line'`` takes max, min and mean over non-null line revenues;
     ``grain='order'`` over order values (an order's summed line revenue).
     order_count includes orders without lines. Shoppers without sales get zeros.
+    At order grain an order counts once per shopper, however many rows name it.
     """
-    per_order = distinct_orders(orders).join(order_line_totals(lines), "order_id", "left")
+    named = orders.select("customer_id", "order_id").distinct() if grain == "order" else distinct_orders(orders)
+    per_order = named.join(order_line_totals(lines), "order_id", "left")
     if grain == "line":
         agg = [
             F.max("max_line").alias("max_order"),

@@ -7,7 +7,8 @@ rows before they move. Lines are then folded to one row per order with a partial
 aggregate *before* the shuffle on ``order_id``, so even an order holding a third
 of all lines sends one row per map task. Reports join at order grain afterwards,
 and join to shoppers and products only after folding to customer or product
-grain, so no hot key ever reaches a join or a single task in bulk.
+grain. A customer with very many orders still meets joins with one row per order;
+Spark splits such partitions at run time.
 """
 
 from __future__ import annotations

@@ -1,5 +1,5 @@
 -- Reference result of customer_order_stats_by_order, in DuckDB SQL over the tables as views of the same name.
-WITH o AS (SELECT DISTINCT * FROM shop_orders), l AS (SELECT DISTINCT * FROM order_lines),
+WITH o AS (SELECT DISTINCT customer_id, order_id FROM shop_orders), l AS (SELECT DISTINCT * FROM order_lines),
 v AS (SELECT order_id, SUM(CAST(l.quantity * l.item_list_price_at_sale AS DECIMAL(38,3))) AS val FROM l GROUP BY order_id),
 a AS (SELECT o.customer_id, SUM(v.val) AS tot, MAX(v.val) AS mx, MIN(v.val) AS mn,
              COUNT(DISTINCT o.order_id) AS oc, CAST(SUM(v.val) AS DOUBLE) / NULLIF(COUNT(v.val), 0) AS av

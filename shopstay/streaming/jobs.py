@@ -177,8 +177,10 @@ def daily_revenue(orders_stream: DataFrame, lines: DataFrame, dest: str, checkpo
             _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), facts_path,
                                   "order_month", "batch_id")
             facts = spark.read.schema(FACT_SCHEMA).parquet(facts_path).where(F.col("order_month").isin(*months))
-            per_day = facts.groupBy("order_month", "order_date").agg(
-                F.count_distinct("order_id").alias("approved_orders"),
+            # an order delivered again counts once in its day, with the revenue known last
+            once = facts.groupBy("order_month", "order_date", "order_id").agg(F.max_by("revenue", "batch_id").alias("revenue"))
+            per_day = once.groupBy("order_month", "order_date").agg(
+                F.count("order_id").alias("approved_orders"),
                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
             )
             _overwrite_partitions(
