@@ -33,7 +33,7 @@ _SINGLE = 64
 #: Leading signatures that similar sets share, by element of the smaller set, besides one.
 SHARED = 0.05
 _HELD_ENTRIES = 2_000_000
-_BUCKET_ENTRIES = 1_000_000
+_BUCKET_ENTRIES = 250_000
 _TILE = 5_000
 _CELLS = 1 << 9
 
@@ -176,6 +176,16 @@ def _describe(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(work, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, content long, n long, number long")
 
 
+def _joined(column: pa.ChunkedArray) -> np.ndarray:
+    """The 64-bit numbers held in a column of bytes, one row after the other, copied only once."""
+    parts = [np.zeros(0, dtype=np.int64)]
+    for chunk in column.cast(pa.large_binary()).chunks:
+        offsets = np.frombuffer(chunk.buffers()[1], dtype=np.int64)[chunk.offset : chunk.offset + len(chunk) + 1]
+        if len(chunk) and offsets[-1] > offsets[0]:
+            parts.append(np.frombuffer(chunk.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]].view(np.int64))
+    return np.concatenate(parts)
+
+
 def _shared_signatures(texts: DataFrame, shingles: int, threshold: float) -> DataFrame:
     """signature and number of every set that has a signature in common with another set."""
     buckets = max(1, shingles // (3 * _BUCKET_ENTRIES))
@@ -207,8 +217,7 @@ def _shared_signatures(texts: DataFrame, shingles: int, threshold: float) -> Dat
             yield dealt()
 
     def shared(table: pa.Table) -> pa.Table:
-        found = np.frombuffer(b"".join(table.column("signatures").to_pylist()), dtype=np.int64)
-        numbers = np.frombuffer(b"".join(table.column("numbers").to_pylist()), dtype=np.int64)
+        found, numbers = _joined(table.column("signatures")), _joined(table.column("numbers"))
         order = np.argsort(found)
         found, numbers = found[order], numbers[order]
         same = np.concatenate(([False], found[1:] == found[:-1], [False]))
@@ -263,11 +272,12 @@ def _links(texts: DataFrame, documents: DataFrame, blocks: DataFrame, threshold:
         table = table.sort_by([("group_id", "ascending"), ("number", "ascending")])
         numbers = table.column("number").to_numpy()
         groups = table.column("group_id").to_numpy()
-        held = [np.frombuffer(one, dtype=np.uint64) for one in table.column("hashes").to_pylist()]
+        hashes, sizes = _joined(table.column("hashes")).view(np.uint64), pc.binary_length(table.column("hashes")).to_numpy().astype(np.int64) // 8
+        ends = np.cumsum(sizes)
         cuts = np.flatnonzero(np.diff(groups)) + 1
         pairs = []
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(groups)]):
-            label = components(np.concatenate(held[a:b]), np.array([len(one) for one in held[a:b]]), threshold)
+            label = components(hashes[ends[a] - sizes[a] : ends[b - 1]], sizes[a:b], threshold)
             pairs.append(np.column_stack((numbers[a:b][label], numbers[a:b]))[label != np.arange(b - a)])
         joined = np.concatenate(pairs)
         return pa.table({"a": pa.array(joined[:, 0]), "b": pa.array(joined[:, 1])})
@@ -322,18 +332,19 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rows equal in both, any one stays. Documents without words all stay.
     """
     spark = docs.sparkSession
-    keys = ["_content", "_holder"]
+    keys = ["content", "holder"]
     grouped = _grouped(docs, threshold).where("first IS NOT NULL")
     stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("content") == F.col("first.content"))
-    rows = grouped.select(F.col("content").alias("_content"), _holder(F.col("doc_id"), F.col("content")).alias("_holder"), stays.alias("stays"))
+    rows = grouped.select("content", _holder(F.col("doc_id"), F.col("content")).alias("holder"), stays.alias("stays"))
     path = f"{fresh_folder(spark, 'repeated-documents')}/rows"
     rows.groupBy(*keys, "stays").count().where("NOT stays OR count > 1").write.parquet(path)
-    marked = spark.read.schema("_content long, _holder long, stays boolean, count long").parquet(path)
+    marked = spark.read.schema("content long, holder long, stays boolean, count long").parquet(path)
 
+    # the documents travel as one column, so theirs may have any name
     content = F.xxhash64(F.col("text").cast("string"))
-    named = docs.withColumns({"_content": content, "_holder": _holder(F.col("doc_id"), content)})
+    named = docs.select(F.struct(*docs.columns).alias("document"), content.alias("content"), _holder(F.col("doc_id"), content).alias("holder"))
     kept = named.join(marked.select(*keys), keys, "left_anti")
     repeated = marked.where("stays").select(*keys)
     if not repeated.isEmpty():
         kept = kept.unionByName(named.join(repeated, keys, "left_semi").dropDuplicates(keys))
-    return kept.select(*docs.columns)
+    return kept.select("document.*")

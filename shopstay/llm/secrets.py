@@ -118,16 +118,20 @@ def scan(docs: DataFrame, ledger: str | None = None) -> DataFrame:
 
 
 def redact(docs: DataFrame, ledger: str | None = None, mark: str = "[REDACTED]") -> DataFrame:
-    """The documents with every finding in their text replaced by ``mark``; all columns and rows stay."""
+    """The documents with every finding in their text replaced by ``mark``.
+
+    All columns and rows stay, whatever the columns' names; null and empty texts stay as they are.
+    """
     known = update_ledger(docs, ledger or fresh_folder(docs.sparkSession, "secret-ledger")).where(F.size("spans") > 0)
-    known = known.select(F.col("content").alias("_content"), F.col("spans").alias("_spans"))
-    text = F.col("text")
+    # the documents travel as one column, so theirs may have any name
+    named = docs.select(F.struct(*docs.columns).alias("document"), content_hash().alias("content"))
+    text = F.col("document.text")
 
     def cut(state: Column, span: Column) -> Column:
         new = span["start"] >= state["at"]
         written = F.concat(state["out"], text.substr(state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
         return F.struct(F.when(new, written).otherwise(state["out"]).alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
 
-    clean = F.aggregate("_spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), cut, lambda state: F.concat(state["out"], text.substr(state["at"] + 1, F.length(text))))
-    joined = docs.join(known, content_hash() == F.col("_content"), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns)
+    clean = F.aggregate("spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), cut, lambda state: F.concat(state["out"], text.substr(state["at"] + 1, F.length(text))))
+    redacted = F.when(F.col("spans").isNull(), text).otherwise(clean).alias("text")
+    return named.join(known, "content", "left").select(*[redacted if name == "text" else F.col("document")[name].alias(name) for name in docs.columns])

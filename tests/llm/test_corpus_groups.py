@@ -50,6 +50,13 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("name", ["content", "holder", "document", "_content", "first"])
+def test_any_column_name_may_come_with_the_documents(spark, name):
+    rows = [(1, "one two three four five six", "a"), (2, "One two three four five six", "b"), (3, None, "c")]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, `{name}` string")
+    assert sorted(map(tuple, near_duplicates.keep_one_of_each(docs).collect())) == [rows[0], rows[2]]
+
+
 def test_one_document_of_each_group_stays_whatever_its_id(spark):
     long = " ".join(f"w{k}" for k in range(100))
     near = long + " end"
