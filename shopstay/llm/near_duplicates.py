@@ -217,6 +217,7 @@ def _shared_signatures(texts: DataFrame, shingles: int, threshold: float) -> Dat
             yield dealt()
 
     def shared(table: pa.Table) -> pa.Table:
+        ragged.release()
         found, numbers = _joined(table.column("signatures")), _joined(table.column("numbers"))
         order = np.argsort(found)
         found, numbers = found[order], numbers[order]
@@ -269,6 +270,7 @@ def _links(texts: DataFrame, documents: DataFrame, blocks: DataFrame, threshold:
                 yield pa.RecordBatch.from_arrays([part.column("number"), part.column("tasks"), held], names=["number", "tasks", "hashes"]).filter(same)
 
     def compare(table: pa.Table) -> pa.Table:
+        ragged.release()
         table = table.sort_by([("group_id", "ascending"), ("number", "ascending")])
         numbers = table.column("number").to_numpy()
         groups = table.column("group_id").to_numpy()

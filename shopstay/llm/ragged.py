@@ -45,6 +45,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def release() -> None:
+    """Give freed Arrow memory back to the system: idle workers of earlier stages share an executor with the busy ones."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES, rows: int = 20_000) -> Iterator[pa.RecordBatch]:
     """The batch in runs of at most ``rows`` rows and about ``size`` bytes of text, a longer text alone."""
     _, offsets = text_bytes(batch.column(column))
@@ -54,6 +59,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES,
         stop = min(stop, start + rows)
         yield batch.slice(start, stop - start)
         start = stop
+    release()
 
 
 def runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
