@@ -32,7 +32,7 @@ SHINGLE = 5
 _SINGLE = 64
 #: Leading signatures that similar sets share, by element of the smaller set, besides one.
 SHARED = 0.05
-_HELD_ENTRIES = 2_000_000
+_HELD_ENTRIES = 500_000
 _BUCKET_ENTRIES = 250_000
 _TILE = 5_000
 _CELLS = 1 << 9

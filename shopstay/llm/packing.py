@@ -137,6 +137,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, end_id: int
                     [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(checks, pa.int64())],
                     names=["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
+        # the worker may idle beside those of later stages
+        _tokenizer.cache_clear()
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()

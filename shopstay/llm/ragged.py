@@ -46,8 +46,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def release() -> None:
-    """Give freed Arrow memory back to the system: idle workers of earlier stages share an executor with the busy ones."""
-    pa.default_memory_pool().release_unused()
+    """Give freed memory of Arrow and numpy back to the system: idle workers of earlier stages share an executor with the busy ones."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES, rows: int = 20_000) -> Iterator[pa.RecordBatch]:
