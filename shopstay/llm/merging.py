@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 
+#: Rounds in which sequences merge side by side. What is left then merges few pairs a round, as long runs of blanks do.
+_ROUNDS = 64
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -30,7 +34,8 @@ class PairRanks:
         """Merge every sequence to its end; returns the surviving symbols and their number per sequence.
 
         Equal pairs of a sequence merge together unless a new symbol would merge with
-        a neighbour before the next of them; then only the leftmost one does.
+        a neighbour before the next of them; then only the leftmost one does. Sequences
+        that are not at their end after ``_ROUNDS`` rounds go on alone, pair by pair.
         """
         done_symbols, done_rows = [], []
         out_lengths = np.zeros(len(lengths), dtype=np.int64)
@@ -40,7 +45,9 @@ class PairRanks:
         result = np.full(len(symbols), -1, dtype=np.int32)
         rank[:-1], result[:-1] = self.find(symbols[:-1], symbols[1:])
         rank[np.cumsum(lengths) - 1] = _NEVER
-        while len(rows):
+        for _ in range(_ROUNDS):
+            if not len(rows):
+                break
             starts = np.cumsum(lengths) - lengths
             lowest = np.minimum.reduceat(rank, starts)
             ended = lowest == _NEVER
@@ -79,11 +86,47 @@ class PairRanks:
             changed = changed[~last[changed]]
             rank[changed], result[changed] = self.find(symbols[changed], symbols[changed + 1])
             rank[last] = _NEVER
+        ends = np.cumsum(lengths)
+        for row, start, end in zip(rows.tolist(), (ends - lengths).tolist(), ends.tolist()):
+            done_symbols.append(self._merge_one(symbols[start:end]))
+            out_lengths[row] = len(done_symbols[-1])
+            done_rows.append(np.full(out_lengths[row], row))
         if not done_symbols:
             return symbols[:0], out_lengths
         order = np.argsort(np.concatenate(done_rows), kind="stable")
         return np.concatenate(done_symbols)[order], out_lengths
 
+    def _merge_one(self, sequence: np.ndarray) -> np.ndarray:
+        """Merge one sequence to its end with a heap of its pairs, the lowest rank and then the leftmost first."""
+        symbols = sequence.tolist()
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        waiting: list[tuple[int, int, int, int, int]] = []
+        known: dict[tuple[int, int], tuple[int, int]] = {}
+
+        def add(at: int) -> None:
+            if at < 0 or after[at] == len(symbols):
+                return
+            pair = symbols[at], symbols[after[at]]
+            if pair not in known:
+                rank, merged = self.find(*(np.array([one]) for one in pair))
+                known[pair] = int(rank[0]), int(merged[0])
+            rank, merged = known[pair]
+            if rank != _NEVER:
+                heapq.heappush(waiting, (rank, at, *pair, merged))
+
+        for at in range(len(symbols)):
+            add(at)
+        while waiting:
+            _, at, left, right, merged = heapq.heappop(waiting)
+            gone = after[at]
+            if symbols[at] != left or gone == len(symbols) or symbols[gone] != right:
+                continue  # one of the two has merged with another since
+            symbols[at], symbols[gone], after[at] = merged, -1, after[gone]
+            if after[at] < len(symbols):
+                before[after[at]] = at
+            add(at)
+            add(before[at])
+        return np.array([one for one in symbols if one >= 0], dtype=np.int64)
 
     def _apart(self, symbols: np.ndarray, row: np.ndarray, at: np.ndarray, new: np.ndarray, rank: np.ndarray) -> np.ndarray:
         """Whether the new symbols at ``at`` merge with no neighbour, old or new, at ``rank`` or before."""

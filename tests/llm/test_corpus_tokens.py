@@ -37,6 +37,17 @@ def test_counts_equal_sentencepiece(docs, texts):
     assert got == {k: (len((t or "").encode()), n, n > 4096) for k, (t, n) in enumerate(zip(texts, expected))}
 
 
+def test_long_runs_are_counted_in_good_time(spark):
+    """Runs that merge one pair after the other would take hours if each merge passed over the whole run."""
+    import sentencepiece
+
+    random.seed(8)
+    rows = [" " * 300_000, "=" * 100_001, " " * 70_003 + "a", "".join(random.choice("abei") for _ in range(60_000))]
+    library = sentencepiece.SentencePieceProcessor(model_file=token_counts.default_model())
+    got = token_counts.count_tokens(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert {r.doc_id: r.n_tokens for r in got.collect()} == {k: len(library.encode(text)) for k, text in enumerate(rows)}
+
+
 def test_byte_tokens_equal_tiktoken_and_decode_to_the_text(docs, texts):
     import tiktoken
 
