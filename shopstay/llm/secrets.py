@@ -9,6 +9,7 @@ findings back to all documents. Everything runs on Spark's built-in functions.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,11 @@ RULES = {
 BASE_KINDS = ("assign", "access", "hex")
 LEAST_VALUE = 12
 
+#: Findings that are listed together.
+_BLOCK = 128
+#: Characters of a text that are cut out together.
+_PAGE = 1024
+
 SPAN = "struct<start:int,place:int,end:int,kind:string>"
 
 
@@ -53,6 +59,30 @@ def content_hash(text: str = "text") -> Column:
     return F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")), 256)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed only once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _fold(items: Column, kind: str, add: Callable[[Column, Column], Column]) -> Column:
+    """The list that ``add`` makes of an array from left to right, its state being a place (at) and the list so far (out).
+
+    The list grows in blocks, as each addition copies it: a text may hold very many findings.
+    """
+    none = F.array().cast(f"array<{kind}>").alias("out")
+
+    def fold(held: Column) -> Column:
+        begins = F.when(F.size(held) > 0, F.sequence(F.lit(1), F.size(held), F.lit(_BLOCK))).otherwise(F.array().cast("array<int>"))
+        start = F.array(F.struct(F.lit(0).alias("at"), none))
+
+        def block(done: Column, begin: Column) -> Column:
+            return F.concat(done, F.array(F.aggregate(F.slice(held, begin, F.lit(_BLOCK)), F.struct(F.element_at(done, -1)["at"].alias("at"), none), add)))
+
+        return F.flatten(F.transform(F.aggregate(begins, start, block), lambda one: one["out"]))
+
+    return _once(items, fold)
+
+
 def _spans(text: Column, kind: str, pattern: str, place: int) -> Column:
     """Start and end, in characters, of the leftmost matches that do not overlap.
 
@@ -62,16 +92,14 @@ def _spans(text: Column, kind: str, pattern: str, place: int) -> Column:
     steps = F.arrays_zip(F.regexp_extract_all(text, since_last, F.lit(0)).alias("step"), F.regexp_extract_all(text, since_last, F.lit(1)).alias("hit"))
 
     def add(state: Column, one: Column) -> Column:
-        end = (state["end"] + F.length(one["step"])).cast("int")
+        end = (state["at"] + F.length(one["step"])).cast("int")
         span = F.struct((end - F.length(one["hit"])).cast("int").alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind).alias("kind"))
-        listed = F.concat(state["spans"], F.array(span).cast(f"array<{SPAN}>"))
+        listed = F.concat(state["out"], F.array(span).cast(f"array<{SPAN}>"))
         if pattern == _ASSIGN:
-            listed = F.when(F.length(F.regexp_extract(one["hit"], pattern, 1)) >= LEAST_VALUE, listed).otherwise(state["spans"])
-        return F.struct(end.alias("end"), listed.alias("spans"))
+            listed = F.when(F.length(F.regexp_extract(one["hit"], pattern, 1)) >= LEAST_VALUE, listed).otherwise(state["out"])
+        return F.struct(end.alias("at"), listed.alias("out"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("end"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), _fold(steps, SPAN, add)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def find_spans(text: Column, rules: dict[str, str] = RULES) -> Column:
@@ -127,11 +155,20 @@ def redact(docs: DataFrame, ledger: str | None = None, mark: str = "[REDACTED]")
     named = docs.select(F.struct(*docs.columns).alias("document"), content_hash().alias("content"))
     text = F.col("document.text")
 
-    def cut(state: Column, span: Column) -> Column:
-        new = span["start"] >= state["at"]
-        written = F.concat(state["out"], text.substr(state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.when(new, written).otherwise(state["out"]).alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
+    def clean(pages: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / _PAGE).cast("int")
+            held = F.array_join(F.slice(pages, first + 1, F.floor(end / _PAGE).cast("int") - first + 1), "")
+            return held.substr(start - first * _PAGE + 1, end - start)
+
+        def cut(state: Column, span: Column) -> Column:
+            written = F.concat(state["out"], F.array(between(state["at"], span["start"]), F.lit(mark)))
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], written).otherwise(state["out"]).alias("out"))
+
+        rest = between(F.array_max(F.transform("spans", lambda span: span["end"])), F.length(text))
+        return F.concat(F.array_join(_fold(F.col("spans"), "string", cut), ""), rest)
 
-    clean = F.aggregate("spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), cut, lambda state: F.concat(state["out"], text.substr(state["at"] + 1, F.length(text))))
-    redacted = F.when(F.col("spans").isNull(), text).otherwise(clean).alias("text")
+    # places are counted from the start of a page, not of the whole text
+    pages = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{_PAGE}}}"), F.lit(0))
+    redacted = F.when(F.col("spans").isNull(), text).otherwise(_once(pages, clean)).alias("text")
     return named.join(known, "content", "left").select(*[redacted if name == "text" else F.col("document")[name].alias(name) for name in docs.columns])
