@@ -122,7 +122,12 @@ def fit(labelled: DataFrame, per_language: int = 1_000, centroids: int = 4) -> C
     language, or no letter, teach nothing.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    known = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    # twice the texts wanted are certain to hold them, and no task meets a whole language
+    share = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    likely = known.join(F.broadcast(counts), "lang").where(share * F.col("n") <= 2 * per_language + 100)  # one row a language, as in the model
+    chosen = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("doc_id", "lang")
     texts = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(has_letter("text")).select("lang", "text")  # per_language ids a language
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
