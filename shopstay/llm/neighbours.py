@@ -120,7 +120,7 @@ def _matrix(table: pa.Table) -> np.ndarray:
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, trees: int = 32, share: float = 1.3, shard_rows: int = 16_384, block_rows: int = 1_024) -> DataFrame:
     """The ``k`` nearest vectors found for every query: query_id, rank, vec_id, score.
 
-    ``vectors`` has vec_id (unique) and embedding. Queries are the rows whose vec_id is
+    ``vectors`` has vec_id and embedding; rows delivered again count once. Queries are the rows whose vec_id is
     divisible by ``every``; candidates are all rows but the query's own. Prefixes grow
     shorter until the trees together hold ``share`` times the shard's vectors, counted
     once per tree, and ten different ones for each neighbour asked for, or all. Ties go to the smaller vec_id. Vectors that are null, zero or hold
@@ -145,8 +145,8 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, trees:
     def search(held: pa.Table, asked: pa.Table) -> pa.Table:
         if not held.num_rows or not asked.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        held = held.sort_by("vec_id")
-        rows, wanted, ids, asked_ids = _matrix(held), _matrix(asked), held.column("vec_id").to_numpy(), asked.column("vec_id").to_numpy()
+        ids, first = np.unique(held.column("vec_id").to_numpy(), return_index=True)  # repeated rows count once
+        rows, wanted, asked_ids = _matrix(held)[first], _matrix(asked), asked.column("vec_id").to_numpy()
         # one more component makes all vectors equally long, so that angles rank like inner products
         rest = np.sqrt(np.maximum(1 - (rows**2).sum(axis=1) / longest**2, 0))
         forest = PrefixForest(np.column_stack((rows / longest, rest)), planes)

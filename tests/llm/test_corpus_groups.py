@@ -100,3 +100,12 @@ def test_neighbours_on_small_tables_are_all_found(spark, n):
         found.setdefault(r.query_id, []).append(r.vec_id)
     scores = values @ values.T
     assert found == {q: [k for k in np.argsort(-scores[q]).tolist() if k != q][:20] for q in range(0, n, 5)}
+
+
+def test_a_row_delivered_again_is_not_its_own_neighbour(spark):
+    values = np.random.default_rng(2).normal(size=(60, 8))
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(values)], "vec_id long, embedding array<double>")
+    once = neighbours.nearest_neighbours(vectors, every=5, k=7)
+    again = neighbours.nearest_neighbours(vectors.union(vectors).union(vectors.where("vec_id < 9")), every=5, k=7)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
+    assert again.where("query_id = vec_id").count() == 0
