@@ -14,18 +14,32 @@ from shopstay.sources.scratch import fresh_folder
 from shopstay.sources.tables import read_table
 
 
+#: Documents handed to Python at a time. Batches of Spark's default, 10,000, take tens of megabytes in Spark and again in Python.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size to ``BATCH_ROWS`` for the stages to come; a smaller one stays."""
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in no known language."""
+    bound_batches(spark)
     return language.keep_identified(docs)
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of poor quality, as learned from the folder's labels."""
+    bound_batches(spark)
     return quality_model.keep_good(docs, read_table(spark, folder, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    bound_batches(spark)
     return near_duplicates.keep_one_of_each(docs)
 
 
@@ -36,6 +50,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place the documents in sequences of 4096 tokens."""
+    bound_batches(spark)
     return packing.pack_documents(docs)
 
 
