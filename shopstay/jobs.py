@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstay.plans import approx, baskets, changes, daily, feed_jobs, history, hotel, identity, integrity, loading, models, normalize, retail
+from shopstay.plans import approx, baskets, changes, daily, feed_jobs, history, hotel, identity, integrity, loading, models, normalize, retail, sales
 from shopstay.sources import feed
 from shopstay.sources.scratch import fresh_folder
 from shopstay.streaming import jobs as streams
@@ -381,6 +381,11 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return changes.revenue_restatement(spark, t.shoppers, t.shop_orders, t.order_lines, t.feed_lines, fresh_folder(spark, "restatement"))
 
 
+def sales_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return sales.sales_fact_table(spark, t.shoppers, t.shop_orders, t.order_lines, t.feed_lines, fresh_folder(spark, "sales"))
+
+
 def daily_booking_changes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return changes.daily_booking_changes(t.bookings, t.feed_lines)
