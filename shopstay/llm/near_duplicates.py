@@ -4,9 +4,9 @@ Two documents link when the Jaccard similarity of their sets of five-word shingl
 reaches the threshold. The join is exact and follows PartEnum: the space of shingle
 hashes is cut into partitions, about as many as a set has elements, and a set's content
 in one partition is a signature. Similar sets differ in few partitions. Of the leading
-signatures, in an order that all sets share, they therefore have several in common, and
-a set that shares fewer with all others together has no partner. Sets of one size band
-use the same partitions; those just above a band's edge also use those of the band below.
+signatures, in an order that all sets share, they therefore have several in common, so
+each set is joined to others only by the rarest it has. Sets of one size band use
+the same partitions; those just above a band's edge also use those of the band below.
 
 Equal sets count as one. Sets that share a signature, directly or through others, form
 a block. Only the sets of blocks are read again and compared; large blocks are compared
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstay.llm import ragged
@@ -28,7 +28,7 @@ from shopstay.operators.graph import connected_components
 from shopstay.sources.scratch import fresh_folder
 
 SHINGLE = 5
-#: Smaller sets are not partitioned: each shingle is a signature.
+#: Smaller sets are not partitioned: each shingle is a signature, and similar sets share most of them.
 _SINGLE = 64
 #: Leading signatures that similar sets share, by element of the smaller set, besides one.
 SHARED = 0.05
@@ -78,6 +78,7 @@ def _band_signatures(hashes: np.ndarray, sizes: np.ndarray, band: np.ndarray, th
     A set of s elements differs from a similar one in at most s * (1 - t) / t partitions,
     so that many signatures are sent besides those that must be shared. Partitions with
     more elements lead: few sets agree on them by chance or for a passage in common.
+    Of small sets every element is sent. The lowest bit of a signature is 1 for these.
     """
     row = np.repeat(np.arange(len(sizes)), sizes)
     bits = np.where(band < _SINGLE, 64, np.log2(np.maximum(band, 1)).astype(np.int64))[row].astype(np.uint64)
@@ -88,11 +89,12 @@ def _band_signatures(hashes: np.ndarray, sizes: np.ndarray, band: np.ndarray, th
     elements = np.diff(np.append(begins, len(hashes)))
     content = ragged.mix(np.add.reduceat(ragged.mix(hashes + np.uint64(1)), begins) + band[row[begins]].astype(np.uint64))
     owner = row[begins]
+    content = (content & ~np.uint64(1)) | (band[owner] < _SINGLE).astype(np.uint64)
     order = np.argsort((content >> np.uint64(6)) | ((63 - np.minimum(elements, 63)).astype(np.uint64) << np.uint64(58)))
     order = order[np.argsort(owner[order].astype(np.uint16), kind="stable")]
     counts = np.bincount(owner, minlength=len(sizes))
     place = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-    needed = np.floor(sizes * (1 - threshold) / threshold + 1e-9) + np.floor(SHARED * sizes) + 1
+    needed = np.where(band < _SINGLE, sizes, np.floor(sizes * (1 - threshold) / threshold + 1e-9) + np.floor(SHARED * sizes) + 1)
     chosen = order[place < needed[owner[order]]]
     return content[chosen], owner[chosen]
 
@@ -187,7 +189,7 @@ def _joined(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _shared_signatures(texts: DataFrame, shingles: int, threshold: float) -> DataFrame:
-    """signature and number of every set that has a signature in common with another set."""
+    """signature and number of every set that has a signature in common with another set, and how many sets have it (holders)."""
     buckets = max(1, shingles // (3 * _BUCKET_ENTRIES))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,19 +231,27 @@ def _shared_signatures(texts: DataFrame, shingles: int, threshold: float) -> Dat
         new = np.ones(len(found), dtype=bool)
         new[1:] = (found[1:] != found[:-1]) | (numbers[1:] != numbers[:-1])
         found, numbers = found[new], numbers[new]
-        same = np.concatenate(([False], found[1:] == found[:-1], [False]))[: len(found) + 1]
-        several = same[1:] | same[:-1]
-        return pa.table({"signature": pa.array(found[several]), "number": pa.array(numbers[several])})
+        _, back, holders = np.unique(found, return_inverse=True, return_counts=True)
+        holders = holders[back]
+        several = holders > 1
+        return pa.table({"signature": pa.array(found[several]), "number": pa.array(numbers[several]), "holders": pa.array(holders[several])})
 
-    return texts.mapInArrow(emit, "bucket long, signatures binary, numbers binary").groupBy("bucket").applyInArrow(shared, "signature long, number long")
+    return texts.mapInArrow(emit, "bucket long, signatures binary, numbers binary").groupBy("bucket").applyInArrow(shared, "signature long, number long, holders long")
 
 
 def _candidates(shared: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of set numbers that join all sets with a signature in common, but for sets that share too few."""
-    needed = F.floor(SHARED * F.ceil(threshold * F.col("n"))) + 1
+    """Pairs (a, b) of set numbers that join all sets which may be similar.
+
+    Similar sets have several signatures in common. Each set may therefore leave out all
+    but one of so many, those with most holders: of the signatures that two similar sets
+    share, both keep the one with fewest holders. Common passages thus join few sets.
+    """
+    single = F.col("signature").bitwiseAND(F.lit(1)).alias("single")
+    least = F.ceil(F.lit(threshold) * F.col("n") - 1e-9)
+    needed = F.when(F.col("single") == 1, least).otherwise(F.floor(SHARED * least) + 1)
     sizes = documents.where("number IS NOT NULL").groupBy("number").agg(F.first("n").alias("n"))
-    counted = shared.groupBy("number").agg(F.count("*").alias("shares")).join(sizes, "number").where(F.col("shares") >= needed)
-    kept = shared.join(counted.select("number"), "number")
+    place = F.row_number().over(Window.partitionBy("number", "single").orderBy(F.desc("holders"), "signature"))
+    kept = shared.select("*", single).withColumn("place", place).join(sizes, "number").where(F.col("place") >= needed).select("signature", "number")
     first = kept.groupBy("signature").agg(F.min("number").alias("a"))
     key = F.xxhash64("signature").alias("key")
     pairs = kept.select("*", key).join(first.select("*", key), ["signature", "key"])

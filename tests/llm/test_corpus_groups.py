@@ -109,3 +109,17 @@ def test_a_row_delivered_again_is_not_its_own_neighbour(spark):
     again = neighbours.nearest_neighbours(vectors.union(vectors).union(vectors.where("vec_id < 9")), every=5, k=7)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
     assert again.where("query_id = vec_id").count() == 0
+
+
+def test_texts_that_only_share_passages_are_not_compared(spark):
+    # each made-up text has one passage in common with the one before and another with the one after
+    passages = [" ".join(f"p{i}x{k}" for k in range(10)) for i in range(301)]
+    rows = [(i, f"{passages[i]} " + " ".join(f"own{i}x{k}" for k in range(20)) + f" {passages[i + 1]}") for i in range(300)]
+    rows += [(1000, rows[7][1] + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = near_duplicates._texts(docs)
+    documents = near_duplicates._describe(texts)
+    shared = near_duplicates._shared_signatures(texts, 10_000, 0.8)
+    assert near_duplicates._candidates(shared, documents, 0.8).count() == 1
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == {i: i for i in range(300)} | {1000: 7}
