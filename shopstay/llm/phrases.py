@@ -30,10 +30,10 @@ PIECE_ENDS = np.zeros(256, dtype=bool)
 PIECE_ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
 _INSIDE = ~PIECE_ENDS
 _INSIDE[[32, 9]] = False
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 #: Bytes of text whose pairs and triples one task counts.
 _BUCKET_BYTES = 32 << 20
-_HELD_WINDOWS = 2_000_000
+_HELD_WINDOWS = 1_000_000
 #: Bits in one part of a bitmap, as built by Spark's bitmap functions.
 _PART_BITS = 1 << 15
 
@@ -49,7 +49,8 @@ def _words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     follow = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(piece))
     langs = pc.fill_null(part.column("lang"), "und").cast(pa.large_string())
     lang_data, lang_offsets = ragged.text_bytes(langs)
-    of_lang = ragged.span_hashes(lang_data, lang_offsets[:-1], lang_offsets[1:])
+    # mixed once more, or the word "es" in English would be the word "en" in Spanish
+    of_lang = ragged.mix(ragged.span_hashes(lang_data, lang_offsets[:-1], lang_offsets[1:]) + np.uint64(1))
     return data, starts, ends, ragged.mix(ragged.span_hashes(data, starts, ends) + of_lang[rows]), follow
 
 

@@ -53,3 +53,9 @@ def test_collocations_equal_a_plain_count(spark, filter_bits):
 
 def test_collocations_of_an_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_a_word_may_be_the_name_of_another_language(spark):
+    rows = [("en", "es de en fr, es"), ("es", "en de es fr. en en"), ("de", "fr fr"), ("fr", "de"), (None, "en und")] * 6
+    got = {tuple(r) for r in phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), least=5).collect()}
+    assert got == _collocations(rows, 5, 2000)
