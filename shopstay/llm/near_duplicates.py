@@ -10,7 +10,9 @@ the same partitions; those just above a band's edge also use those of the band b
 
 Equal sets count as one. Sets that share a signature, directly or through others, form
 a block. Only the sets of blocks are read again and compared; large blocks are compared
-in pairs of tiles, and every task returns one link per set, never all pairs.
+in pairs of tiles, and every task returns one link per set, never all pairs. Texts
+themselves are never shuffled: where they are read, a bitmap of fixed size tells which
+rows may hold a set to compare.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shopstay.llm import ragged
 from shopstay.operators.graph import connected_components
-from shopstay.sources.scratch import fresh_folder
+from shopstay.sources.scratch import fresh_folder, stored
 
 SHINGLE = 5
 #: Smaller sets are not partitioned: each shingle is a signature, and similar sets share most of them.
@@ -36,6 +38,11 @@ _HELD_ENTRIES = 500_000
 _BUCKET_ENTRIES = 250_000
 _TILE = 5_000
 _CELLS = 1 << 9
+#: Bytes by which a signature is told from the others of its bucket.
+_TOLD_BY = 5
+#: Bits of the bitmap of rows to read again, and of one of its parts, as built by Spark's bitmap functions.
+_ROW_BITS = 1 << 26
+_PART_BITS = 1 << 15
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -178,13 +185,13 @@ def _describe(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(work, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, content long, n long, number long")
 
 
-def _joined(column: pa.ChunkedArray) -> np.ndarray:
-    """The 64-bit numbers held in a column of bytes, one row after the other, copied only once."""
-    parts = [np.zeros(0, dtype=np.int64)]
+def _joined(column: pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
+    """The numbers held in a column of bytes, one row after the other, copied only once."""
+    parts = [np.zeros(0, dtype=dtype)]
     for chunk in column.cast(pa.large_binary()).chunks:
         offsets = np.frombuffer(chunk.buffers()[1], dtype=np.int64)[chunk.offset : chunk.offset + len(chunk) + 1]
         if len(chunk) and offsets[-1] > offsets[0]:
-            parts.append(np.frombuffer(chunk.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]].view(np.int64))
+            parts.append(np.frombuffer(chunk.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]].view(dtype))
     return np.concatenate(parts)
 
 
@@ -202,7 +209,8 @@ def _shared_signatures(texts: DataFrame, shingles: int, threshold: float) -> Dat
             order = np.argsort(bucket, kind="stable")
             keys, begins = np.unique(bucket[order], return_index=True)
             ends = np.append(begins[1:], len(order))
-            parts = [[column[order[a:b]].tobytes() for a, b in zip(begins, ends)] for column in (found, numbers)]
+            short = found.view(np.uint8).reshape(-1, 8)[:, :_TOLD_BY]
+            parts = [[column[order[a:b]].tobytes() for a, b in zip(begins, ends)] for column in (short, numbers)]
             return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), *(pa.array(p, pa.binary()) for p in parts)], names=["bucket", "signatures", "numbers"])
 
         for batch in batches:
@@ -220,7 +228,10 @@ def _shared_signatures(texts: DataFrame, shingles: int, threshold: float) -> Dat
 
     def shared(table: pa.Table) -> pa.Table:
         ragged.release()
-        found, numbers = _joined(table.column("signatures")), _joined(table.column("numbers"))
+        short, numbers = _joined(table.column("signatures"), np.uint8).reshape(-1, _TOLD_BY), _joined(table.column("numbers"))
+        found = np.zeros((len(short), 8), dtype=np.uint8)
+        found[:, :_TOLD_BY] = short
+        found = found.view(np.int64).ravel() + (table.column("bucket")[0].as_py() << 8 * _TOLD_BY)
         order = np.argsort(found)
         found, numbers = found[order], numbers[order]
         same = np.concatenate(([False], found[1:] == found[:-1], [False]))
@@ -251,13 +262,24 @@ def _candidates(shared: DataFrame, documents: DataFrame, threshold: float) -> Da
     needed = F.when(F.col("single") == 1, least).otherwise(F.floor(SHARED * least) + 1)
     sizes = documents.where("number IS NOT NULL").groupBy("number").agg(F.first("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("number", "single").orderBy(F.desc("holders"), "signature"))
-    kept = shared.select("*", single).withColumn("place", place).join(sizes, "number").where(F.col("place") >= needed).select("signature", "number")
+    kept = shared.select("*", single).join(sizes, "number").withColumn("place", place).where(F.col("place") >= needed).select("signature", "number")
     first = kept.groupBy("signature").agg(F.min("number").alias("a"))
     key = F.xxhash64("signature").alias("key")
     pairs = kept.select("*", key).join(first.select("*", key), ["signature", "key"])
     return pairs.where("a <> number").select("a", F.col("number").alias("b")).distinct()
 
 
+def _rows_to_read(holders: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of every holder set. Other rows seldom fall on one of these bits."""
+    place = holders.select(F.expr(f"holder & {_ROW_BITS - 1}").alias("place"))
+    parts = place.groupBy(F.expr(f"place div {_PART_BITS}").cast("int").alias("part"))
+    held = np.zeros((_ROW_BITS // _PART_BITS, _PART_BITS // 8), dtype=np.uint8)
+    # at most _ROW_BITS bits come to the driver, however many rows there are
+    for part, bitmap in parts.agg(F.bitmap_construct_agg(F.expr(f"place % {_PART_BITS}"))).collect():
+        held[part] = np.frombuffer(bitmap, dtype=np.uint8)
+    return held.ravel()
+
+
 def _links(texts: DataFrame, documents: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
     """Compare the sets of each block; returns pairs (a, b) of set numbers that join all linked sets."""
     sizes = blocks.groupBy("group_id").agg(F.ceil(F.count("*") / _TILE).alias("tiles"))
@@ -269,15 +291,18 @@ def _links(texts: DataFrame, documents: DataFrame, blocks: DataFrame, threshold:
     holders = _first_rows(documents).select("number", _holder(F.col("least.doc_id"), F.col("least.content")).alias("holder"))
     wanted = placed.select("number", "group_id", task.alias("task")).join(holders, "number")
     tasks = wanted.groupBy("holder", "number").agg(F.collect_list(F.struct("group_id", "task")).alias("tasks"))
+    tasks = stored(tasks, f"{fresh_folder(texts.sparkSession, 'near-duplicates')}/tasks")
+    rows = texts.sparkSession.sparkContext.broadcast(_rows_to_read(tasks))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column("holder").to_numpy() & (_ROW_BITS - 1)
+            batch = batch.filter(pa.array((rows.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0))
             for part in ragged.slices(batch):
                 hashes, counts = shingle_sets(part.column("text"))
-                same = pc.equal(part.column("number"), pa.array(set_numbers(hashes, counts)))
                 ends = np.cumsum(counts).tolist()
                 held = pa.array([hashes[end - n : end].tobytes() for end, n in zip(ends, counts.tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("number"), part.column("tasks"), held], names=["number", "tasks", "hashes"]).filter(same)
+                yield pa.RecordBatch.from_arrays([pa.array(set_numbers(hashes, counts)), held], names=["number", "hashes"])
 
     def compare(table: pa.Table) -> pa.Table:
         ragged.release()
@@ -294,9 +319,9 @@ def _links(texts: DataFrame, documents: DataFrame, blocks: DataFrame, threshold:
         joined = np.concatenate(pairs)
         return pa.table({"a": pa.array(joined[:, 0]), "b": pa.array(joined[:, 1])})
 
-    pair_list = "array<struct<group_id:long,task:long>>"
-    sets = texts.withColumn("holder", _holder(F.col("doc_id"), F.col("content"))).join(tasks, "holder").select("number", "text", "tasks").mapInArrow(read, f"number long, tasks {pair_list}, hashes binary")
-    return sets.select("number", F.inline("tasks"), "hashes").dropDuplicates(["number", "task"]).groupBy("task").applyInArrow(compare, "a long, b long")
+    sets = texts.select("text", _holder(F.col("doc_id"), F.col("content")).alias("holder")).mapInArrow(read, "number long, hashes binary")
+    compared = sets.dropDuplicates(["number"]).join(tasks.select("number", "tasks"), "number")
+    return compared.select("number", F.inline("tasks"), "hashes").groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def _grouped(docs: DataFrame, threshold: float) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopstay.llm import near_duplicates, neighbours
 
@@ -123,3 +124,25 @@ def test_texts_that_only_share_passages_are_not_compared(spark):
     assert near_duplicates._candidates(shared, documents, 0.8).count() == 1
     groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert groups == {i: i for i in range(300)} | {1000: 7}
+
+
+def test_texts_are_compared_without_being_shuffled(spark):
+    rows = [(k, " ".join(f"own{k // 2}x{i}" for i in range(30))) for k in range(40)]
+    texts = near_duplicates._texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    documents = near_duplicates._describe(texts)
+    blocks = documents.select("number", F.lit(1).cast("long").alias("group_id")).distinct()
+
+    def shuffled(node):
+        below = [node.children().apply(k) for k in range(node.children().size())]
+        return ([node.output().mkString(" ")] if "Exchange" in node.nodeName() else []) + [x for child in below for x in shuffled(child)]
+
+    before = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        # large tables are not broadcast
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        columns = shuffled(near_duplicates._links(texts, documents, blocks, 0.8)._jdf.queryExecution().executedPlan())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert columns and not [names for names in columns if "text#" in names]
