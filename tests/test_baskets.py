@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -56,6 +58,33 @@ def test_recommendations_find_as_many_purchases_as_the_best_sellers(spark, reque
     assert sum((customer, p) in later for customer, rows in offered.items() for _, p, _ in rows) >= 0.8 * simple, simple
 
 
+def test_offers_equal_brute_force_when_dealt_to_many_tasks(spark, monkeypatch):
+    for name, value in {"LISTED": 40, "SERVED": (20, 50), "STEP": 7}.items():
+        monkeypatch.setattr(baskets, name, value, raising=False)
+    random.seed(3)
+    products, k, neighbours, prior = range(101, 131), 3, 4, 20
+    held = {c: set(random.sample(products[:28], random.randint(1, 9))) for c in range(60)} | {60: set(products), 61: set(products) - {130}}
+    orders = spark.createDataFrame([(c, c, dt.date(2018, 1, 1), "Approved") for c in held], "order_id long, customer_id long, order_date date, order_status string")
+    lines = spark.createDataFrame([(c, p) for c, own in held.items() for p in own], "order_id long, product_id long")
+    got = baskets.product_recommendations(orders.select("customer_id"), spark.createDataFrame([(p,) for p in products], "product_id long"), orders, lines, k=k, neighbours=neighbours, prior=prior)
+    # rows of a purchase and each similar product would be shuffled by shopper and offer
+    assert not re.search(r"hashpartitioning\(customer_id#\d+L?, (offer|product_id)#", got._jdf.queryExecution().executedPlan().toString())
+
+    buyers = Counter(p for own in held.values() for p in own)
+    together = {p: Counter(q for own in held.values() if p in own for q in own - {p}) for p in products}
+    similar = {p: dict(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:neighbours]) for p, found in together.items()}
+
+    def score(customer, offer):
+        weight = sum(prior / (buyers[p] + prior) for p in held[customer])
+        return buyers[offer] / len(held) * weight + sum(similar[p].get(offer, 0) / (buyers[p] + prior) for p in held[customer])
+
+    found = {(r.customer_id, r["rank"]): (r.product_id, r.score) for r in got.collect()}
+    best = {(c, i): s for c, own in held.items() for i, s in enumerate(sorted((score(c, p) for p in products if p not in own), reverse=True)[:k], 1)}
+    assert {key: s for key, (_, s) in found.items()} == pytest.approx(best)
+    assert all(p not in held[c] and s == pytest.approx(score(c, p)) for (c, _), (p, s) in found.items())
+    assert len({(c, p) for (c, _), (p, _) in found.items()}) == len(found)
+
+
 @pytest.mark.parametrize("cutoff", [dt.date(2018, 12, 3), dt.date(2018, 10, 1)])
 def test_forecast_is_no_worse_than_the_recent_mean(spark, large_dir, cutoff):
     t = Tables(spark, large_dir)
